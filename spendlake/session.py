@@ -40,3 +40,14 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or df.sparkSession
     shared_dir(spark)
     return df.checkpoint(eager=True)
+
+
+def ship_by_value(module) -> None:
+    """Send a module's functions to Python workers by value.
+
+    Pandas UDFs defined in this package then run on executors where the
+    package is not installed; code is serialised with each task, not imported.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
