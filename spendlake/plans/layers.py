@@ -182,8 +182,9 @@ def validate_daily_account_cost(spark: SparkSession, tables_dir: str) -> DataFra
 
     ``quality.enforce`` turns a failed check into an error for a scheduled run.
     """
-    run = layers_for(spark, tables_dir, "validate")
-    return quality.published_checks(run.published)
+    raw = tables.billing_events(spark, tables_dir)
+    account_day = aggregate.account_day_cost(aggregate.service_day_cost(versions.latest_versions(raw)))
+    return quality.published_checks(account_day)
 
 
 # Reference SQL (DuckDB dialect) stating what the layers hold, for tests.
