@@ -406,6 +406,48 @@ def layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("balanced", balanced)
 
 
+def late_spend_share_by_day(spark: SparkSession, tables_dir: str, on_time_days: int = 1) -> DataFrame:
+    """Per usage day, how much of the final spend arrived after the T+1 publish.
+
+    Over surviving versions with a usage date: ``late`` versions were ingested
+    more than ``on_time_days`` days after their usage day (or have no ingestion
+    date); ``late_share_pct`` is late spend over the day's total (NULL when the
+    total is 0 or NULL). It measures what a T+1 publish of that day misses.
+    """
+    rows = surviving(spark, tables_dir).filter(F.col("usage_date").isNotNull())
+    on_time = F.col("ingestion_date") <= F.date_add("usage_date", on_time_days)
+    late = ~F.coalesce(on_time, F.lit(False))
+    per_day = rows.groupBy("usage_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(late).alias("late_rows"),
+        _money_sum("cost_usd").alias("total_cost_usd"),
+        F.coalesce(_money_sum(F.when(late, F.col("cost_usd"))), F.lit(0).cast(MONEY_SUM)).alias("late_cost_usd"),
+    )
+    share = F.when(F.col("total_cost_usd") != 0,
+                   F.col("late_cost_usd").cast("double") / F.col("total_cost_usd").cast("double") * 100)
+    return per_day.withColumn("late_share_pct", share)
+
+
+def service_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly spend per service with the previous calendar month's spend and the change in percent.
+
+    The window runs over one row per service and month, so it stays small.
+    """
+    rows = fact(spark, tables_dir).filter(F.col("usage_date").isNotNull())
+    monthly = rows.groupBy("service_name", dates.month_start("usage_date").alias("month")).agg(
+        _money_sum("total_cost_usd").alias("total_cost_usd"))
+    w = Window.partitionBy("service_name").orderBy("month")
+    prev_month = F.lag("month").over(w)
+    previous = F.when(prev_month == F.add_months("month", -1), F.lag("total_cost_usd").over(w)).cast(MONEY_SUM)
+    out = monthly.withColumn("previous_cost_usd", previous)
+    change = F.when(
+        (F.col("previous_cost_usd") != 0) & F.col("total_cost_usd").isNotNull(),
+        (F.col("total_cost_usd") - F.col("previous_cost_usd")).cast("double")
+        / F.col("previous_cost_usd").cast("double") * 100,
+    )
+    return out.withColumn("change_pct", change)
+
+
 # Reference SQL (DuckDB dialect) for the reports above, for tests.
 NORMALIZED_CTE = f"normalized AS ({SURVIVING_VERSIONS_SQL})"
 FACT_CTE = f"fact AS ({SERVICE_DAY_COST_SQL})"
@@ -632,3 +674,28 @@ w AS (SELECT usage_date,
 SELECT *, normalized_total IS NOT DISTINCT FROM fact_total AND fact_total IS NOT DISTINCT FROM published_total
        AS balanced FROM w
 """
+
+LATE_SPEND_SHARE_BY_DAY_SQL = f"""
+WITH {NORMALIZED_CTE},
+r AS (SELECT *, NOT coalesce(ingestion_date <= usage_date + 1, false) AS late FROM normalized WHERE usage_date IS NOT NULL),
+d AS (SELECT usage_date, count(*) AS rows, count(*) FILTER (WHERE late) AS late_rows,
+             CAST(sum(cost_usd) AS DECIMAL(38,6)) AS total_cost_usd,
+             CAST(coalesce(sum(cost_usd) FILTER (WHERE late), 0) AS DECIMAL(38,6)) AS late_cost_usd
+      FROM r GROUP BY usage_date)
+SELECT *, CASE WHEN total_cost_usd <> 0 THEN CAST(late_cost_usd AS DOUBLE) / CAST(total_cost_usd AS DOUBLE) * 100 END
+       AS late_share_pct FROM d
+"""
+
+SERVICE_MONTH_OVER_MONTH_SQL = f"""
+WITH {FACT_CTE},
+m AS (SELECT service_name, CAST(date_trunc('month', usage_date) AS DATE) AS month,
+             CAST(sum(total_cost_usd) AS DECIMAL(38,6)) AS total_cost_usd
+      FROM fact WHERE usage_date IS NOT NULL GROUP BY ALL),
+p AS (SELECT m.*, q.total_cost_usd AS previous_cost_usd FROM m LEFT JOIN m q
+      ON q.service_name IS NOT DISTINCT FROM m.service_name AND q.month = m.month - INTERVAL 1 MONTH)
+SELECT service_name, month, total_cost_usd, CAST(previous_cost_usd AS DECIMAL(38,6)) AS previous_cost_usd,
+       CASE WHEN previous_cost_usd <> 0 AND total_cost_usd IS NOT NULL
+            THEN CAST(total_cost_usd - previous_cost_usd AS DOUBLE) / CAST(previous_cost_usd AS DOUBLE) * 100 END
+       AS change_pct
+FROM p
+"""

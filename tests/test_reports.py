@@ -12,7 +12,7 @@ EXACT = [
     "service_share_of_account_month", "month_to_date_account_cost", "rolling_7day_service_cost",
     "weekly_account_cost", "service_name_variants", "enrich_fact_with_dimensions",
     "unmatched_dimension_keys", "missing_usage_days", "daily_quality_checks", "raw_key_quality",
-    "layer_reconciliation",
+    "layer_reconciliation", "late_spend_share_by_day", "service_month_over_month",
 ]
 
 
