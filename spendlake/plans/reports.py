@@ -136,11 +136,12 @@ def replay_and_correction_counts(spark: SparkSession, tables_dir: str) -> DataFr
     """Per ingestion day: delivered rows, exact replays, and corrections of earlier deliveries."""
     raw = tables.billing_events(spark, tables_dir)
     distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    # NULL ids are never corrections; keeping them out of the window keeps them out of one task.
+    with_id = distinct_rows.filter(F.col("event_id").isNotNull())
     first_delivery = F.min("ingestion_date").over(Window.partitionBy("event_id"))
-    is_correction = (
-        F.col("event_id").isNotNull() & (first_delivery < F.col("ingestion_date"))
-    )
-    flagged = distinct_rows.withColumn("correction", F.coalesce(is_correction, F.lit(False)))
+    is_correction = F.coalesce(first_delivery < F.col("ingestion_date"), F.lit(False))
+    flagged = with_id.withColumn("correction", is_correction).unionByName(
+        distinct_rows.filter(F.col("event_id").isNull()).withColumn("correction", F.lit(False)))
     return flagged.groupBy("ingestion_date").agg(
         F.sum("copies").cast("bigint").alias("rows"),
         F.sum(F.col("copies") - 1).cast("bigint").alias("replays"),

@@ -116,11 +116,21 @@ def overwrite_days(
         spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read billing CSV files with a header row.
+
+    The schema is declared (the billing schema by default), never inferred, so
+    ids stay text and an account id such as ``001234567890`` keeps its zeros.
+    """
+    from spendlake.schemas import BILLING_EVENTS
+    return spark.read.option("header", True).schema(schema or BILLING_EVENTS).csv(path)
+
+
 def write_json_documents(df: DataFrame, path: str) -> None:
     """Store a chunk document as JSON lines (splittable, unlike one JSON array)."""
     df.write.mode("overwrite").json(path)
 
 
-def read_json_documents(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read JSON lines, or JSON array files when ``multiLine`` is needed, with a declared schema."""
-    return spark.read.schema(schema).json(path)
+def read_json_documents(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
+    """Read JSON lines (splittable) or, with ``multi_line``, files holding one JSON array each."""
+    return spark.read.schema(schema).option("multiLine", multi_line).json(path)
