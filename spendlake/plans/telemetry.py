@@ -23,19 +23,22 @@ def log_metric(log: DataFrame) -> DataFrame:
 def log_summary(log: DataFrame) -> DataFrame:
     """Per UTC day and event type: lines, and count, mean, max, median and p95 of the metric.
 
-    Percentiles are exact with linear interpolation between closest ranks. The
-    exact aggregate keeps a value-to-count map per group and task, so its memory
-    follows the distinct metric values of a day, not the line count.
+    Percentiles are exact with linear interpolation between closest ranks,
+    found by histogram narrowing (``operators.quantiles``) so no task holds a
+    whole day's values; statistics are NULL when a group has no metric value.
     """
+    from spendlake.operators.quantiles import exact_percentiles
+
     rows = log_metric(log)
-    return rows.groupBy("day", "event_type").agg(
+    keys = ["day", "event_type"]
+    base = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count("metric").alias("n"),
         F.avg("metric").alias("mean"),
         F.max("metric").alias("max"),
-        F.percentile("metric", 0.5).alias("p50"),
-        F.percentile("metric", 0.95).alias("p95"),
     )
+    pct = exact_percentiles(rows, keys, "metric", {"p50": 0.5, "p95": 0.95})
+    return base.join(pct, keys, "left").select(*keys, "lines", "n", "mean", "max", "p50", "p95")
 
 
 def rag_log_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

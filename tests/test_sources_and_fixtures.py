@@ -56,3 +56,21 @@ def test_four_line_log_summary(spark):
     assert out["retrieval"].n == 2 and abs(out["retrieval"].mean - 6.555759) < 1e-6
     assert out["generation"].n == 2 and abs(out["generation"].mean - 0.10985) < 1e-9
     assert out["generation"].day == D(2026, 2, 15)
+
+
+def test_exact_percentiles_match_numpy_when_narrowing(spark):
+    import numpy as np
+
+    from spendlake.operators.quantiles import exact_percentiles
+
+    rng = np.random.default_rng(3)
+    data = [("a", float(v)) for v in rng.lognormal(size=500)] + [("b", 1.0)] * 50 + [("b", 2.0)] * 7 \
+        + [("c", float(v)) for v in np.round(rng.normal(size=300), 2)] + [("d", None)]
+    df = spark.createDataFrame(data, "g string, v double")
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", {"p50": 0.5, "p95": 0.95, "p0": 0.0},
+                                             buckets=4, exact_rows=5).collect()}
+    for g in ("a", "b", "c"):
+        vals = np.array([v for k, v in data if k == g])
+        for name, q in (("p50", 0.5), ("p95", 0.95), ("p0", 0.0)):
+            assert abs(getattr(got[g], name) - float(np.quantile(vals, q))) < 1e-12
+    assert "d" not in got
