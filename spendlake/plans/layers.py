@@ -60,11 +60,52 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
     return files.parquet_scan(spark, f"{root}/{PUBLISHED}", schemas.PUBLISHED)
 
 
-def write_normalized(raw: DataFrame, root: str) -> int:
-    """Stage one: keep the latest version per id and write it; return raw rows with a NULL id."""
+BUCKET = "id_bucket"
+"""Second partition column of the normalized layer: a hash bucket of the event id."""
+
+LAYOUT_FILE = "_layout"
+BYTES_PER_FOLDER = 256 * 1024 * 1024
+ASSUMED_DAYS = 180
+MAX_BUCKETS = 1024
+
+
+def bucket_count(raw: DataFrame) -> int:
+    """Buckets per day so that one (day, bucket) folder holds about ``BYTES_PER_FOLDER``.
+
+    Sized from Catalyst's estimate of the input (the files' total size), so a
+    small table gets one bucket and a large one up to ``MAX_BUCKETS``.
+    """
+    size = int(str(raw._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(1, min(MAX_BUCKETS, -(-size // (BYTES_PER_FOLDER * ASSUMED_DAYS))))
+
+
+def id_bucket(buckets: int) -> F.Column:
+    """The bucket of an event id; every version of an id (the NULL id too) shares it."""
+    return F.pmod(F.xxhash64("event_id"), F.lit(buckets)).cast("int")
+
+
+def normalized_buckets(spark: SparkSession, root: str) -> int:
+    """The bucket count recorded with a normalized layer (1 when none is recorded)."""
+    path = f"{root}/{NORMALIZED}/{LAYOUT_FILE}"
+    if not files._path_exists(spark, path):
+        return 1
+    return int(spark.read.text(path).first()[0])
+
+
+def write_normalized(raw: DataFrame, root: str, buckets: int | None = None) -> int:
+    """Stage one: keep the latest version per id and write it; return raw rows with a NULL id.
+
+    The layer is partitioned by usage day and by a hash bucket of the event id,
+    so a later merge rewrites only the (day, bucket) folders its ids touch.
+    """
+    spark = raw.sparkSession
+    buckets = buckets or bucket_count(raw)
     obs = Observation("raw_billing")
     observed = raw.observe(obs, F.count_if(F.col("event_id").isNull()).alias("null_event_ids"))
-    files.partitioned_write(versions.latest_versions(observed), f"{root}/{NORMALIZED}")
+    latest = versions.latest_versions(observed).withColumn(BUCKET, id_bucket(buckets))
+    files.partitioned_write(latest, f"{root}/{NORMALIZED}", [files.DAY, BUCKET])
+    spark.createDataFrame([(str(buckets),)], "value string").coalesce(1).write.mode("overwrite").text(
+        f"{root}/{NORMALIZED}/{LAYOUT_FILE}")
     null_ids = int(obs.get["null_event_ids"])
     log.info("normalized events written to %s; raw rows with NULL event_id: %d", root, null_ids)
     return null_ids

@@ -53,69 +53,87 @@ def parquet_overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def partitioned_write(df: DataFrame, path: str, by: str = DAY) -> None:
-    """Replace the whole dataset, with one folder per value of ``by``."""
+def partitioned_write(df: DataFrame, path: str, by: str | list[str] = DAY) -> None:
+    """Replace the whole dataset, with one folder per value of ``by`` (a column or columns)."""
+    cols = [by] if isinstance(by, str) else list(by)
     (
-        df.hint("rebalance", by)
+        df.hint("rebalance", *cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
-        .partitionBy(by)
+        .partitionBy(*cols)
         .parquet(path)
     )
 
 
-def overwrite_days(
+def _literal(value) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, dt.date):
+        return f"DATE'{value.isoformat()}'"
+    return str(int(value))
+
+
+def overwrite_partitions(
     df: DataFrame,
     path: str,
-    days: Iterable[dt.date | None],
+    parts: Iterable[tuple],
     columns: list[str],
-    by: str = DAY,
+    by: list[str],
 ) -> None:
-    """Replace only the given day folders of a layer with the rows of ``df``.
-
-    Days present in ``df`` are replaced with dynamic partition overwrite; every
-    other folder stays untouched. Days in ``days`` that have no row in ``df``
-    are emptied by a static partition overwrite with no rows, which makes Spark
-    drop that day's folder; an emptied day would otherwise keep stale rows.
-    ``df`` must not be a lazy plan over ``path`` itself: stage it first.
+    """Replace only the given partition folders of a dataset with the rows of ``df``.
+
+    ``parts`` are tuples of values of the ``by`` columns. Partitions present in
+    ``df`` are replaced with dynamic partition overwrite; every other folder
+    stays untouched. Listed partitions with no row in ``df`` are emptied by a
+    static partition overwrite with no rows, which makes Spark drop the
+    folder; an emptied partition would otherwise keep stale rows. ``df`` must
+    not be a lazy plan over ``path`` itself: stage it first.
     """
     spark = df.sparkSession
-    days = list(days)
+    parts = [tuple(p) for p in parts]
     (
         df.select(*columns)
-        .hint("rebalance", by)
+        .hint("rebalance", *by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(by)
+        .partitionBy(*by)
         .parquet(path)
     )
-    written = {r[0] for r in df.select(by).distinct().collect()}
-    emptied = [d for d in days if d not in written]
+    written = {tuple(r) for r in df.select(*by).distinct().collect()}
+    emptied = [p for p in parts if p not in written]
     if not emptied:
         return
     schema = df.select(*columns).schema
     table = f"spendlake_layer_{uuid.uuid4().hex[:12]}"
     cols_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(
-        f"CREATE TABLE {table} ({cols_ddl}) USING parquet PARTITIONED BY ({by}) LOCATION '{path}'"
+        f"CREATE TABLE {table} ({cols_ddl}) USING parquet PARTITIONED BY ({', '.join(by)}) LOCATION '{path}'"
     )
     try:
         spark.catalog.recoverPartitions(table)
         data_cols = ", ".join(
             f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
             for f in schema.fields
-            if f.name != by
+            if f.name not in by
         )
-        for day in emptied:
-            spec = f"DATE'{day.isoformat()}'" if day is not None else "NULL"
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION ({by} = {spec}) "
-                f"SELECT {data_cols} WHERE false"
-            )
+        for part in emptied:
+            spec = ", ".join(f"{c} = {_literal(v)}" for c, v in zip(by, part))
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {data_cols} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
+def overwrite_days(
+    df: DataFrame,
+    path: str,
+    days: Iterable[dt.date | None],
+    columns: list[str],
+    by: str = DAY,
+) -> None:
+    """Replace only the given day folders of a day-partitioned layer (see ``overwrite_partitions``)."""
+    overwrite_partitions(df, path, [(d,) for d in days], columns, [by])
+
+
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read billing CSV files with a header row.
 
