@@ -64,3 +64,32 @@ def test_dedup_ignores_order_and_partitioning(spark, data, rnd):
         aggregate.account_day_cost(aggregate.service_day_cost(a)).agg(F.sum("total_cost_usd")).first()[0],
     ]
     assert totals[0] == totals[1] == totals[2]
+
+
+late_rows = st.lists(
+    st.tuples(st.sampled_from(["e1", "e2", "e3", "e4", None]),
+              st.sampled_from([D(2025, 1, 1), D(2025, 1, 2), D(2025, 1, 3), D(2025, 1, 4), None]),
+              st.sampled_from(["A", "B", None]), st.sampled_from(["EC2", "S3"]), money,
+              st.sampled_from([D(2025, 1, 2), D(2025, 1, 3), D(2025, 1, 5), D(2025, 1, 6), None])),
+    min_size=1, max_size=20,
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(late_rows)
+def test_backfill_equals_full_rebuild(spark, data):
+    import tempfile
+
+    from spendlake.plans import incremental
+
+    since = D(2025, 1, 5)
+    raw = spark.createDataFrame(data, schemas.BILLING_EVENTS)
+    old, new = incremental.new_versions_since(raw, since)
+    root = tempfile.mkdtemp(prefix="spendlake-prop-")
+    layers.build_layers(spark, old, root, check=False)
+    result = incremental.backfill(spark, root, new, since, window_days=1)
+    full = aggregate.account_day_cost(aggregate.service_day_cost(versions.latest_versions(raw)))
+    got = sorted(result.published.select("account_id", "usage_date", "total_cost_usd").collect(), key=repr)
+    assert got == sorted(full.collect(), key=repr)
+    norm = sorted(layers.read_normalized(spark, root).collect(), key=repr)
+    assert norm == sorted(versions.latest_versions(raw).collect(), key=repr)
