@@ -63,7 +63,7 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
 BUCKET = "id_bucket"
 """Second partition column of the normalized layer: a hash bucket of the event id."""
 
-LAYOUT_FILE = "_layout"
+LAYOUT_FILE = "_layout.txt"
 BYTES_PER_FOLDER = 256 * 1024 * 1024
 ASSUMED_DAYS = 180
 MAX_BUCKETS = 1024
@@ -86,10 +86,8 @@ def id_bucket(buckets: int) -> F.Column:
 
 def normalized_buckets(spark: SparkSession, root: str) -> int:
     """The bucket count recorded with a normalized layer (1 when none is recorded)."""
-    path = f"{root}/{NORMALIZED}/{LAYOUT_FILE}"
-    if not files._path_exists(spark, path):
-        return 1
-    return int(spark.read.text(path).first()[0])
+    text = files.read_small_text(spark, f"{root}/{NORMALIZED}/{LAYOUT_FILE}")
+    return int(text) if text else 1
 
 
 def write_normalized(raw: DataFrame, root: str, buckets: int | None = None) -> int:
@@ -104,8 +102,7 @@ def write_normalized(raw: DataFrame, root: str, buckets: int | None = None) -> i
     observed = raw.observe(obs, F.count_if(F.col("event_id").isNull()).alias("null_event_ids"))
     latest = versions.latest_versions(observed).withColumn(BUCKET, id_bucket(buckets))
     files.partitioned_write(latest, f"{root}/{NORMALIZED}", [files.DAY, BUCKET])
-    spark.createDataFrame([(str(buckets),)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{root}/{NORMALIZED}/{LAYOUT_FILE}")
+    files.write_small_text(spark, f"{root}/{NORMALIZED}/{LAYOUT_FILE}", str(buckets))
     null_ids = int(obs.get["null_event_ids"])
     log.info("normalized events written to %s; raw rows with NULL event_id: %d", root, null_ids)
     return null_ids

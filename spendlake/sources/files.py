@@ -25,6 +25,32 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a few bytes of metadata to ``path`` through the Hadoop file system (no Spark job)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_small_text(spark: SparkSession, path: str) -> str | None:
+    """Read metadata written by ``write_small_text``; None when the file is missing."""
+    if not _path_exists(spark, path):
+        return None
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.open(jpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def parquet_scan(
     spark: SparkSession,
     path: str,
