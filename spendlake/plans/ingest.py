@@ -5,12 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from spendlake import schemas
-from spendlake.session import run_dir
+from spendlake.session import materialize, run_dir
 from spendlake.sources import csv_lines, tables
 
-LANDED = schemas.BILLING_EVENTS.__class__(
+LANDED = T.StructType(
     [schemas.BILLING_CSV_LINES["file_name"], schemas.BILLING_CSV_LINES["line_no"]]
     + list(schemas.BILLING_EVENTS.fields)
 )
@@ -29,7 +30,7 @@ def ingest_csv(lines: DataFrame, raw_path: str, quarantine_path: str) -> CsvInge
     The judgement is staged once (checkpointed) so both writes and the report
     see the same classification without re-reading the lines.
     """
-    judged = csv_lines.judge_lines(lines).checkpoint(eager=True)
+    judged = materialize(csv_lines.judge_lines(lines))
     csv_lines.good_rows(judged).write.mode("append").parquet(raw_path)
     csv_lines.quarantine_rows(judged).write.mode("append").parquet(quarantine_path)
     return CsvIngest(raw_path, quarantine_path, csv_lines.file_report(judged))
@@ -41,8 +42,6 @@ def ingest_billing_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
     Bad and blank lines go to a quarantine table with a reason; the per-file
     report of good and bad lines is ``csv_file_quality_report``.
     """
-    from spendlake.session import shared_dir
-    shared_dir(spark)
     root = out_dir or run_dir(spark, "csv_ingest")
     ingest_csv(tables.billing_csv_lines(spark, tables_dir), f"{root}/raw_billing", f"{root}/quarantine")
     return spark.read.schema(LANDED).parquet(f"{root}/raw_billing")

@@ -76,6 +76,9 @@ def bucket_count(raw: DataFrame) -> int:
     small table gets one bucket and a large one up to ``MAX_BUCKETS``.
     """
     size = int(str(raw._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size >= 1 << 60:
+        log.warning("input size unknown; writing one bucket per day (pass buckets= to choose)")
+        return 1
     return max(1, min(MAX_BUCKETS, -(-size // (BYTES_PER_FOLDER * ASSUMED_DAYS))))
 
 
