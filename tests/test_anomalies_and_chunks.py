@@ -20,6 +20,7 @@ M = decimal.Decimal
     (jobs, "day_over_day_anomalies"), (jobs, "catalog_recent_facts"), (jobs, "build_anomaly_chunks"),
     (jobs, "build_anomaly_corpus"), (jobs, "read_normalized_days"), (telemetry, "rag_log_summary"),
     (telemetry, "distinct_questions"), (telemetry, "dedup_chunk_corpus"), (operations, "recompute_check"),
+    (operations, "stage_row_counts"),
 ])
 def test_job_matches_reference_sql(spark, sf001, module, name):
     assert_matches_sql(getattr(module, name)(spark, sf001), sf001, getattr(module, f"{name.upper()}_SQL"))
