@@ -130,7 +130,7 @@ def build_layers(
     check: bool = True,
 ) -> DailyRun:
     """Write all three layers under ``root`` and run the published-table checks."""
-    published_at = published_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    published_at = published_at or dt.datetime.now(dt.timezone.utc)
     null_ids = write_normalized(raw, root)
     write_fact(read_normalized(spark, root), root)
     write_published(read_fact(spark, root), root, published_at)
