@@ -27,13 +27,13 @@ class CsvIngest:
 def ingest_csv(lines: DataFrame, raw_path: str, quarantine_path: str) -> CsvIngest:
     """Append good lines, typed, to the raw table and bad lines, with reasons, to the quarantine.
 
-    The judgement is staged once (checkpointed) so both writes and the report
+    The classification is staged once (checkpointed) so both writes and the report
     see the same classification without re-reading the lines.
     """
-    judged = materialize(csv_lines.judge_lines(lines))
-    csv_lines.good_rows(judged).write.mode("append").parquet(raw_path)
-    csv_lines.quarantine_rows(judged).write.mode("append").parquet(quarantine_path)
-    return CsvIngest(raw_path, quarantine_path, csv_lines.file_report(judged))
+    classified = materialize(csv_lines.classify_lines(lines))
+    csv_lines.good_rows(classified).write.mode("append").parquet(raw_path)
+    csv_lines.quarantine_rows(classified).write.mode("append").parquet(quarantine_path)
+    return CsvIngest(raw_path, quarantine_path, csv_lines.file_report(classified))
 
 
 def ingest_billing_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -49,4 +49,4 @@ def ingest_billing_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def csv_file_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per CSV export file: all lines, header, blank, good and bad lines."""
-    return csv_lines.file_report(csv_lines.judge_lines(tables.billing_csv_lines(spark, tables_dir)))
+    return csv_lines.file_report(csv_lines.classify_lines(tables.billing_csv_lines(spark, tables_dir)))

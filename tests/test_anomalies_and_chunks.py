@@ -107,7 +107,7 @@ def test_csv_edge_lines(spark):
         ("f", 6, "e4,,A,S3,,"),
         ("f", 7, "e5,2025-01-01,A,S3,1.1234567,2025-01-02"),
     ], schemas.BILLING_CSV_LINES)
-    judged = {r.line_no: r for r in csv_lines.judge_lines(lines).collect()}
-    assert [judged[i].kind for i in range(1, 8)] == ["header", "good", "blank", "bad", "bad", "good", "bad"]
-    assert judged[2].service_name == "EC2, reserved" and judged[2].account_id == "001234567890"
-    assert judged[6].usage_date is None and judged[6].cost_usd is None
+    classified = {r.line_no: r for r in csv_lines.classify_lines(lines).collect()}
+    assert [classified[i].kind for i in range(1, 8)] == ["header", "good", "blank", "bad", "bad", "good", "bad"]
+    assert classified[2].service_name == "EC2, reserved" and classified[2].account_id == "001234567890"
+    assert classified[6].usage_date is None and classified[6].cost_usd is None
