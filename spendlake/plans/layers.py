@@ -132,14 +132,18 @@ def build_layers(
     """Write all three layers under ``root`` and run the published-table checks."""
     published_at = published_at or dt.datetime.now(dt.timezone.utc)
     null_ids = write_normalized(raw, root)
-    write_fact(read_normalized(spark, root), root)
-    write_published(read_fact(spark, root), root, published_at)
+    # Each layer is listed once and that DataFrame is reused: a listing of many
+    # day folders is itself a Spark job.
+    normalized = read_normalized(spark, root)
+    write_fact(normalized, root)
+    fact = read_fact(spark, root)
+    write_published(fact, root, published_at)
     published = read_published(spark, root)
     checks = quality.published_checks(published) if check else None
     return DailyRun(
         root=root,
-        normalized=read_normalized(spark, root),
-        fact=read_fact(spark, root),
+        normalized=normalized,
+        fact=fact,
         published=published,
         checks=checks,
         null_event_ids=null_ids,
