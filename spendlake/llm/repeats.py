@@ -206,12 +206,20 @@ def _sorted_buckets(entries: DataFrame, judge) -> DataFrame:
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """(key, nth, text): the id with NULL last, and a number that tells rows of one id apart."""
-    rows = docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("key"), "text")
+    """(key, nth, text) and the other columns as other_0, other_1 and so on.
+
+    ``key`` is the id with NULL last; ``nth`` tells rows of one id apart.
+    """
+    others = [F.col(f"`{name}`").alias(f"other_{i}") for i, name in enumerate(_others(docs))]
+    rows = docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("key"), "text", *others)
     order = Window.partitionBy("key").orderBy(F.xxhash64("text"))
     return rows.withColumn("nth", F.row_number().over(order) - 1)
 
 
+def _others(docs: DataFrame) -> list[str]:
+    return [name for name in docs.columns if name not in ("doc_id", "text")]
+
+
 def _by_document(spans: DataFrame) -> DataFrame:
     """Spans of each document in one array of numbers: place, size and whether it is open."""
     packed = (F.col("place") * 65536 + F.col("size")) * 2 + F.col("open").cast("long")
@@ -262,7 +270,7 @@ def repeated_spans(rows: DataFrame, length: int, n_buckets: int) -> DataFrame:
         told = (repeats | is_open) & (entries["size"] > 0)
         return pd.concat([_span_rows(passed, passed["open"]), _span_rows(entries[told], is_open[told])])
 
-    return _sorted_buckets(rows.select("key", "nth", "text").mapInPandas(sample, "bucket long, entries binary"), judge)
+    return _sorted_buckets(rows.mapInPandas(sample, "bucket long, entries binary"), judge)
 
 
 def repeated_suffixes(rows: DataFrame, runs: DataFrame, length: int, n_buckets: int) -> DataFrame:
@@ -308,7 +316,7 @@ def repeated_suffixes(rows: DataFrame, runs: DataFrame, length: int, n_buckets:
         return _joined(found)
 
     held = runs.where(F.exists("spans", lambda s: s % 2 == 1))
-    both = rows.join(held, "key").select("key", "nth", "text", "spans")
+    both = rows.join(held, "key")
     return _sorted_buckets(both.mapInPandas(suffixes, "bucket long, entries binary"), judge)
 
 
@@ -321,49 +329,89 @@ def _joined(entries: np.ndarray) -> pd.DataFrame:
     return _span_rows(out, np.zeros(len(out), dtype=bool))
 
 
+@F.pandas_udf("array<long>")
+def covered_ranges(nth: pd.Series, spans: pd.Series, more: pd.Series, length: pd.Series) -> pd.Series:
+    """Starts and ends of the maximal ranges that the found strings cover, in turn."""
+    removed = []
+    for row, first, second, size in zip(nth, spans, more, length):
+        found = np.concatenate([_spans_of(first, row), _spans_of(second, row)])
+        found = found[found[:, 2] == 0]
+        if not len(found):
+            removed.append([])
+            continue
+        found = found[np.argsort(found[:, 0])]
+        ends = np.maximum.accumulate(found[:, 0] + found[:, 1] - 1 + size)
+        fresh = np.flatnonzero(np.concatenate([[True], found[1:, 0] > ends[:-1]]))
+        last = np.concatenate([fresh[1:] - 1, [len(found) - 1]])
+        removed.append(np.column_stack([found[fresh, 0], ends[last]]).ravel())
+    return pd.Series(removed)
+
+
 def mark_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
-    """The byte ranges of each document that repeat documents with smaller ids.
+    """``docs`` with a column ``removed``: the bytes that repeat documents with smaller ids.
 
-    ``docs`` needs (doc_id, text); other columns are ignored. Gives (doc_id, text, removed),
-    one row for each input row, where ``removed`` lists (start, end) byte offsets of the
-    maximal ranges covered by strings of ``length`` UTF-8 bytes that also start in a
-    document with a smaller id. Texts shorter than that, empty and NULL ones have none.
-    Rows with the same id do not count against each other; NULL ids count as the largest.
+    ``docs`` needs doc_id and text and keeps its other columns (one called ``removed`` is
+    replaced). ``removed`` holds starts and ends, in turn, of the maximal byte ranges covered
+    by strings of ``length`` UTF-8 bytes that also start in a document with a smaller id.
+    Texts shorter than that, empty and NULL ones have none. Rows with the same id do not
+    count against each other; NULL ids count as the largest.
     """
     if not 2 * WINDOW <= length <= 4096:
         raise ValueError(f"length must lie between {2 * WINDOW} and 4096 bytes")
+    docs = docs.drop("removed")
     n_buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = _numbered(docs)
     runs = _by_document(repeated_spans(rows, length, n_buckets))
     single = _by_document(repeated_suffixes(rows, runs, length, n_buckets)).withColumnRenamed("spans", "more")
-
-    def cover(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            removed = []
-            for nth, text, spans, more in zip(batch["nth"], batch["text"], batch["spans"], batch["more"]):
-                found = np.concatenate([_spans_of(spans, nth), _spans_of(more, nth)])
-                found = found[found[:, 2] == 0]
-                found = found[np.argsort(found[:, 0])]
-                ends = np.maximum.accumulate(found[:, 0] + found[:, 1] - 1 + length) if len(found) else found[:, 0]
-                fresh = np.flatnonzero(np.concatenate([[True], found[1:, 0] > ends[:-1]])) if len(found) else []
-                last = np.concatenate([fresh[1:] - 1, [len(found) - 1]]) if len(found) else []
-                removed.append([{"start": int(a), "end": int(b)} for a, b in zip(found[fresh, 0], ends[last])] if len(found) else [])
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "text": batch["text"], "removed": removed})
-
     found = rows.join(runs, "key", "left").join(single, "key", "left")
-    found = found.select(F.nullif("key", F.lit(_LAST)).alias("doc_id"), "nth", "text", "spans", "more")
-    return found.mapInPandas(cover, "doc_id long, text string, removed array<struct<start: long, end: long>>")
+    found = found.withColumn("removed", covered_ranges("nth", "spans", "more", F.lit(length)))
+    names = {name: F.col(f"other_{i}").alias(name) for i, name in enumerate(_others(docs))}
+    names |= {"doc_id": F.nullif("key", F.lit(_LAST)).alias("doc_id"), "text": F.col("text")}
+    return found.select(*(names[name] for name in docs.columns), "removed")
 
 
 def cut(data: bytes, removed) -> bytes:
-    """``data`` without the removed ranges."""
+    """``data`` without the removed ranges, given as starts and ends in turn."""
     kept, at = [], 0
-    for span in removed:
-        kept.append(data[at : span["start"]])
-        at = span["end"]
+    for start, end in zip(removed[::2], removed[1::2]):
+        kept.append(data[at:start])
+        at = end
     return b"".join([*kept, data[at:]])
 
 
+def whole_characters(data: bytes, start: int, end: int) -> tuple[int, int]:
+    """The part of a byte range that holds complete UTF-8 characters."""
+    while start < end and data[start] & 0xC0 == 0x80:
+        start += 1
+    while start < end < len(data) and data[end] & 0xC0 == 0x80:
+        end -= 1
+    return start, end
+
+
+@F.pandas_udf("string")
+def cut_text(texts: pd.Series, removed: pd.Series) -> pd.Series:
+    """Texts without the complete characters of the removed ranges."""
+    out = []
+    for text, ranges in zip(texts, removed):
+        if len(ranges):
+            data = text.encode("utf-8", "surrogatepass")
+            whole = [i for start, end in zip(ranges[::2], ranges[1::2]) for i in whole_characters(data, start, end)]
+            text = cut(data, whole).decode("utf-8", "surrogatepass")
+        out.append(text)
+    return pd.Series(out, dtype=object)
+
+
+def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+    """``docs`` with repeated passages cut from the texts, as :func:`mark_repeats` finds them.
+
+    Documents of which nothing is left are dropped; those that were empty or NULL before stay.
+    A column n_chars is brought up to date; all others are kept.
+    """
+    marked = mark_repeats(docs, length).withColumn("text", cut_text("text", "removed"))
+    left = marked.where("size(removed) = 0 OR length(text) > 0").select(docs.columns)
+    return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
+
+
 def measure_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats earlier ones, and a digest of what would be kept."""
 
@@ -375,11 +423,11 @@ def measure_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
                 "doc_id": batch["doc_id"].astype("Int64"),
                 "n_bytes": np.array([len(t) for t in texts], dtype="int64"),
                 "n_removed": np.array([len(t) - len(k) for t, k in zip(texts, kept)], dtype="int64"),
-                "n_spans": np.array([len(r) for r in batch["removed"]], dtype="int64"),
+                "n_spans": np.array([len(r) // 2 for r in batch["removed"]], dtype="int64"),
                 "kept_sha256": [hashlib.sha256(k).hexdigest() for k in kept],
             })
 
-    marked = mark_repeats(read(spark, tables_dir, "documents"))
+    marked = mark_repeats(read(spark, tables_dir, "documents").select("doc_id", "text"))
     return marked.mapInPandas(digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 

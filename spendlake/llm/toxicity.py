@@ -112,6 +112,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double, predicted int, n_terms long")
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` scores below ``threshold``, with all their columns."""
+
+    @F.pandas_udf("boolean")
+    def is_fine(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        automaton = build_automaton(model)
+        for texts in batches:
+            found = [measure(text, automaton) for text in texts]
+            yield pd.Series([probability(w, words, model.curve) < threshold for w, _, words in found], dtype=bool)
+
+    return docs.where(is_fine("text"))
+
+
 def term_counts(labelled: DataFrame) -> DataFrame:
     """Toxic and clean documents holding each word beginning, from (text, toxic)."""
 
