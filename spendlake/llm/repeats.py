@@ -33,8 +33,8 @@ from spendlake.session import ship_by_value
 
 WINDOW = 16
 #: Text bytes hashed at once, and entries held before they are sent: they bound a task's memory.
-BLOCK_BYTES = 2_000_000
-HELD_ENTRIES = 1_500_000
+BLOCK_BYTES = 400_000
+HELD_ENTRIES = 500_000
 #: Different continuations of one window in one task from which it is sorted suffix by suffix at once.
 MANY_CONTINUATIONS = 8
 
@@ -236,28 +236,34 @@ def _spans_of(packed, nth: int) -> np.ndarray:
     return np.column_stack([place[mine] & 0x7FFFFFFF, (packed[mine] >> 1) & 0xFFFF, packed[mine] & 1])
 
 
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+    """Keys, row numbers and encoded texts, about BLOCK_BYTES at a time."""
+    for batch in batches:
+        keys, numbers = batch["key"].to_numpy(), batch["nth"].to_numpy(dtype=np.int64)
+        first, texts, size = 0, [], 0
+        for i, text in enumerate(batch["text"], 1):
+            texts.append((text or "").encode("utf-8", "surrogatepass"))
+            size += len(texts[-1])
+            if size >= BLOCK_BYTES or i == len(batch):
+                yield keys[first:i], numbers[first:i], texts
+                first, texts, size = i, [], 0
+
+
 def repeated_spans(rows: DataFrame, length: int, n_buckets: int) -> DataFrame:
     """First pass: runs of suffixes that repeat a smaller document, and runs left open."""
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, n_held = [], 0
-        for batch in batches:
-            texts, sizes = [(t or "").encode("utf-8", "surrogatepass") for t in batch["text"]], 0
-            first = 0
-            for i, text in enumerate(texts):
-                sizes += len(text)
-                if sizes < BLOCK_BYTES and i + 1 < len(texts):
-                    continue
-                owner, offset, size, window, whole = sampled_runs(texts[first : i + 1], length)
-                found = np.zeros(len(owner), dtype=_ENTRY)
-                found["key"] = batch["key"].to_numpy()[first : i + 1][owner]
-                found["place"] = (batch["nth"].to_numpy(dtype=np.int64)[first : i + 1][owner] << 31) + offset
-                found["size"], found["window"], found["text"] = size, window >> np.uint64(32), whole
-                held.append(found)
-                n_held, first, sizes = n_held + len(found), i + 1, 0
-                if n_held >= HELD_ENTRIES:
-                    yield _sent(np.concatenate(held), n_buckets)
-                    held, n_held = [], 0
+        for keys, numbers, texts in _blocks(batches):
+            owner, offset, size, window, whole = sampled_runs(texts, length)
+            found = np.zeros(len(owner), dtype=_ENTRY)
+            found["key"], found["place"] = keys[owner], (numbers[owner] << 31) + offset
+            found["size"], found["window"], found["text"] = size, window >> np.uint64(32), whole
+            held.append(found)
+            n_held += len(found)
+            if n_held >= HELD_ENTRIES:
+                yield _sent(np.concatenate(held), n_buckets)
+                held, n_held = [], 0
         if held:
             yield _sent(np.concatenate(held), n_buckets)
 
