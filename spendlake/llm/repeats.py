@@ -10,8 +10,8 @@ window at the same offset, wherever they stand.
    their window and sorted there. Runs whose whole text ties need no further comparison:
    all their suffixes repeat the document with the smallest id. That settles the inside of long
    repeated passages at one comparison for dozens of bytes.
-2. Where equal windows continue differently (the ends of repeated passages), the suffixes
-   of the runs are sorted one by one on all their ``length`` bytes.
+2. Where runs agree only on one side of their window (at the ends of repeated passages),
+   their suffixes are sorted one by one on all their ``length`` bytes.
 
 Tasks combine equal entries before the shuffle, so a passage in a third of all
 documents sends one entry per task.
@@ -35,8 +35,8 @@ WINDOW = 16
 #: Text bytes hashed at once, and entries held before they are sent: they bound a task's memory.
 BLOCK_BYTES = 400_000
 HELD_ENTRIES = 500_000
-#: Different continuations of one window in one task from which it is sorted suffix by suffix at once.
-MANY_CONTINUATIONS = 8
+#: Rivals of a run in one task from which its suffixes are sorted one by one without asking other tasks.
+MANY_RIVALS = 16
 
 _LAST = (1 << 63) - 1
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -50,38 +50,35 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def gram_hashes(codes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the ``WINDOW``-byte and the ``length``-byte string at every offset where it fits."""
-    level = _mixed(codes.astype(np.uint64) + np.uint64(1))
-    span, whole, covered, window = 1, None, 0, None
+def gram_hashes(codes: np.ndarray, *lengths: int) -> list[np.ndarray]:
+    """For each length, the hash of the string of that many bytes at every offset where it fits."""
+    level, span = _mixed(codes.astype(np.uint64) + np.uint64(1)), 1
+    found: list[np.ndarray | None] = [None] * len(lengths)
     while True:
-        if span == WINDOW:
-            window = level
-        if length & span:
-            if whole is None:
-                whole = level
-            else:
-                n = len(codes) - covered - span + 1
-                whole = _mixed(whole[:n] * _STEP + level[covered : covered + n])
-            covered += span
-        if covered == length:
-            return window, whole
-        level = _mixed(level[:-span] * _STEP + level[span:])
-        span *= 2
+        for i, length in enumerate(lengths):
+            if length & span:
+                covered, n = length & (span - 1), len(codes) - (length & (2 * span - 1)) + 1
+                found[i] = level if found[i] is None else _mixed(found[i][:n] * _STEP + level[covered : covered + n])
+        if 2 * span > max(lengths):
+            return found
+        level, span = _mixed(level[:-span] * _STEP + level[span:]), 2 * span
 
 
 def sampled_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """Runs of suffixes that share a sampled window: text number, offset, size, and two hashes.
 
-    The first hash is that of the window, the second that of all the run's bytes, which its
-    first and last string cover together.
+    The first hash is that of the window. The second joins those of all the run's bytes (32
+    bits), of the window with the bytes before it, and of the window with the bytes after it
+    (16 bits each). Different runs can only share a string if one of these sides agrees, as
+    a string reaches beyond the window by half of what it is longer, on one side at least.
     """
     sizes = np.array([len(t) for t in texts])
     codes = np.frombuffer(b"".join(texts), dtype=np.uint8)
     empty = np.zeros(0, dtype=np.int64)
     if len(codes) < length:
         return empty, empty, empty, empty.astype(np.uint64), empty.astype(np.uint64)
-    window, whole = gram_hashes(codes, length)
+    reach = (length - WINDOW + 1) // 2
+    window, side, whole = gram_hashes(codes, WINDOW, WINDOW + reach, length)
     lowest = (window & ~_PLACE) | np.arange(len(window), dtype=np.uint64)
     wide, span = length - WINDOW + 1, 1
     while 2 * span <= wide:
@@ -98,8 +95,11 @@ def sampled_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(np.concatenate([[True], (sample[1:] != sample[:-1]) | (owner[1:] != owner[:-1])]))
     count = np.diff(np.concatenate([first, [len(fits)]]))
     begin = fits[first]
-    text = _mixed(whole[begin] * _STEP + whole[begin + count - 1] + count.astype(np.uint64))
-    return owner[first], begin - starts[owner[first]], count, window[sample[first]], text
+    text = _mixed(whole[begin] * _STEP + whole[begin + count - 1] + count.astype(np.uint64)) >> np.uint64(32)
+    at = sample[first]
+    before, after = side[np.maximum(at - reach, 0)], side[np.minimum(at, len(side) - 1)]
+    text = (text << np.uint64(32)) | (before >> np.uint64(48) << np.uint64(16)) | (after >> np.uint64(48))
+    return owner[first], begin - starts[owner[first]], count, window[at], text
 
 
 def _group_starts(*columns: np.ndarray) -> np.ndarray:
@@ -121,16 +121,32 @@ def settle(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return entries, entries["key"] > _spread(entries["key"][starts], starts, len(entries))
 
 
-def continuations(entries: np.ndarray) -> np.ndarray:
-    """For sorted entries: in how many ways their window continues, 1 if all are in one document."""
-    if not len(entries):
-        return np.zeros(0, dtype=np.int64)
+def contested(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For sorted entries: those that another document may partly repeat, and those with many rivals.
+
+    Rivals have the same window and the same bytes on one side of it, but another text. The
+    third result has the place of one entry of each group with many rivals.
+    """
+    rivals, many = np.zeros(len(entries), dtype=bool), np.zeros(len(entries), dtype=bool)
+    one_each = [np.zeros(0, dtype=np.int64)]
     starts = _group_starts(entries["window"])
-    fresh = np.zeros(len(entries), dtype=np.int64)
-    fresh[_group_starts(entries["window"], entries["text"])] = 1
-    ways = np.add.reduceat(fresh, starts)
-    alone = np.minimum.reduceat(entries["key"], starts) == np.maximum.reduceat(entries["key"], starts)
-    return _spread(np.where(alone, 1, ways), starts, len(entries))
+    shared = np.flatnonzero(_spread(np.diff(np.concatenate([starts, [len(entries)]])) > 1, starts, len(entries)))
+    if not len(shared):
+        return rivals, many, one_each[0]
+    for shift in (16, 0):
+        side = (entries["window"][shared].astype(np.uint64) << np.uint64(16)) | ((entries["text"][shared] >> np.uint64(shift)) & np.uint64(0xFFFF))
+        order = np.argsort(side, kind="stable")
+        group, rows = _group_starts(side[order]), shared[order]
+        text, key, told = (entries[name][rows] for name in ("text", "key", "open"))
+        differ = (np.minimum.reduceat(text, group) != np.maximum.reduceat(text, group)) & (
+            np.minimum.reduceat(key, group) != np.maximum.reduceat(key, group))
+        differ |= np.maximum.reduceat(told, group)
+        size = np.diff(np.concatenate([group, [len(rows)]]))
+        rivals[rows] |= _spread(differ, group, len(rows))
+        crowded = differ & (size >= MANY_RIVALS)
+        many[rows] |= _spread(crowded, group, len(rows))
+        one_each.append(rows[group[crowded]])
+    return rivals, many, np.concatenate(one_each)
 
 
 def _packed(entries: np.ndarray, buckets: np.ndarray) -> pd.DataFrame:
@@ -170,13 +186,13 @@ def _sent(entries: np.ndarray, n_buckets: int) -> pd.DataFrame:
     """Combine a task's entries and deal them out.
 
     Repeats of a smaller document in the same task are settled here (size kept, ``text`` 0,
-    ``window`` 0) and only pass through. So do runs of a window with many continuations,
-    left open; one entry of such a window goes on to tell the other tasks.
+    ``window`` 0) and only pass through. So do runs with many rivals, left open; one entry of
+    each such group goes on to tell the other tasks.
     """
     entries, repeats = settle(entries)
     settled, entries = entries[repeats], entries[~repeats]
-    many = continuations(entries) >= MANY_CONTINUATIONS
-    marks = entries[many][_group_starts(entries["window"][many])].copy()
+    _, many, one_each = contested(entries)
+    marks = entries[one_each]
     marks["size"], marks["open"] = 0, True
     through = np.concatenate([settled, entries[many]])
     through["open"] = np.arange(len(through)) >= len(settled)
@@ -271,8 +287,7 @@ def repeated_spans(rows: DataFrame, length: int, n_buckets: int) -> DataFrame:
         through = (entries["window"] == 0) & (entries["text"] == 0)
         passed, entries = entries[through], entries[~through]
         entries, repeats = settle(entries)
-        marked = np.isin(entries["window"], entries["window"][entries["open"]])
-        is_open = ~repeats & (marked | (continuations(entries) > 1))
+        is_open = ~repeats & contested(entries)[0]
         told = (repeats | is_open) & (entries["size"] > 0)
         return pd.concat([_span_rows(passed, passed["open"]), _span_rows(entries[told], is_open[told])])
 
@@ -297,9 +312,9 @@ def repeated_suffixes(rows: DataFrame, runs: DataFrame, length: int, n_buckets:
                     own = starts[(starts >= at) & (starts < at + BLOCK_BYTES)]
                     found = np.zeros(len(own), dtype=_ENTRY)
                     if len(own):
-                        found["text"] = gram_hashes(data[at : at + BLOCK_BYTES + length - 1], length)[1][own - at]
+                        found["text"] = gram_hashes(data[at : at + BLOCK_BYTES + length - 1], length)[0][own - at]
                     found["key"], found["place"], found["size"] = key, (nth << 31) + own, 1
-                    found["window"] = found["text"] >> np.uint64(32)
+                    found["window"] = 1
                     held.append(found)
                     n_held += len(found)
                 if n_held >= HELD_ENTRIES:
@@ -313,7 +328,7 @@ def repeated_suffixes(rows: DataFrame, runs: DataFrame, length: int, n_buckets:
         settled, rest = entries[repeats], entries[~repeats]
         settled["window"], settled["text"] = 0, 0
         passing = n_buckets + np.arange(len(settled)) * n_buckets // max(1, len(settled))
-        return _packed(np.concatenate([rest, settled]), np.concatenate([rest["window"] % n_buckets, passing]))
+        return _packed(np.concatenate([rest, settled]), np.concatenate([(rest["text"] % np.uint64(n_buckets)).astype(np.int64), passing]))
 
     def judge(entries: np.ndarray) -> pd.DataFrame:
         through = (entries["window"] == 0) & (entries["text"] == 0)
