@@ -3,7 +3,7 @@
 The suffixes of a large corpus cannot be sorted in one place, so they are sorted in
 buckets, one at a time. Which bucket a suffix belongs to, and how long ties end, is settled by a
 sample of positions that covers every possible match: in each string of ``length`` bytes
-the 16-byte window with the smallest hash is sampled, so equal strings have a sampled
+the 8-byte window with the smallest hash is sampled, so equal strings have a sampled
 window at the same offset, wherever they stand.
 
 1. All suffixes with the same sampled window form a run; runs are dealt into buckets by
@@ -31,18 +31,18 @@ from pyspark.sql import functions as F
 from spendlake.llm.tables import read
 from spendlake.session import ship_by_value
 
-WINDOW = 16
+WINDOW = 8
 #: Text bytes hashed at once, and entries held before they are sent: they bound a task's memory.
 BLOCK_BYTES = 400_000
 HELD_ENTRIES = 500_000
 #: Rivals of a run in one task from which its suffixes are sorted one by one without asking other tasks.
-MANY_RIVALS = 16
+MANY_RIVALS = 64
 
 _LAST = (1 << 63) - 1
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _PLACE = np.uint64((1 << 28) - 1)
-_ENTRY = np.dtype([("key", "<i8"), ("place", "<i8"), ("text", "<u8"), ("window", "<u4"), ("size", "<u2"), ("open", "?")])
+_ENTRY = np.dtype([("key", "<i8"), ("place", "<i8"), ("text", "<u8"), ("window", "<u4"), ("size", "<u2"), ("back", "<u2"), ("open", "?")])
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -65,9 +65,9 @@ def gram_hashes(codes: np.ndarray, *lengths: int) -> list[np.ndarray]:
 
 
 def sampled_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """Runs of suffixes that share a sampled window: text number, offset, size, and two hashes.
+    """Runs of suffixes that share a sampled window: text number, offset, size, window, hashes.
 
-    The first hash is that of the window. The second joins those of all the run's bytes (32
+    The window is given by its distance from the run's start. The first hash is that of the window. The second joins those of all the run's bytes (32
     bits), of the window with the bytes before it, and of the window with the bytes after it
     (16 bits each). Different runs can only share a string if one of these sides agrees, as
     a string reaches beyond the window by half of what it is longer, on one side at least.
@@ -76,7 +76,7 @@ def sampled_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     codes = np.frombuffer(b"".join(texts), dtype=np.uint8)
     empty = np.zeros(0, dtype=np.int64)
     if len(codes) < length:
-        return empty, empty, empty, empty.astype(np.uint64), empty.astype(np.uint64)
+        return empty, empty, empty, empty, empty.astype(np.uint64), empty.astype(np.uint64)
     reach = (length - WINDOW + 1) // 2
     window, side, whole = gram_hashes(codes, WINDOW, WINDOW + reach, length)
     lowest = (window & ~_PLACE) | np.arange(len(window), dtype=np.uint64)
@@ -90,7 +90,7 @@ def sampled_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     owner = np.repeat(np.arange(len(texts)), sizes)[: len(whole)]
     fits = np.flatnonzero(np.arange(len(whole)) + length <= starts[owner + 1])
     if not len(fits):
-        return empty, empty, empty, empty.astype(np.uint64), empty.astype(np.uint64)
+        return empty, empty, empty, empty, empty.astype(np.uint64), empty.astype(np.uint64)
     sample, owner = (lowest[fits] & _PLACE).astype(np.int64), owner[fits]
     first = np.flatnonzero(np.concatenate([[True], (sample[1:] != sample[:-1]) | (owner[1:] != owner[:-1])]))
     count = np.diff(np.concatenate([first, [len(fits)]]))
@@ -99,7 +99,7 @@ def sampled_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     at = sample[first]
     before, after = side[np.maximum(at - reach, 0)], side[np.minimum(at, len(side) - 1)]
     text = (text << np.uint64(32)) | (before >> np.uint64(48) << np.uint64(16)) | (after >> np.uint64(48))
-    return owner[first], begin - starts[owner[first]], count, window[at], text
+    return owner[first], begin - starts[owner[first]], count, at - begin, window[at], text
 
 
 def _group_starts(*columns: np.ndarray) -> np.ndarray:
@@ -122,31 +122,28 @@ def settle(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def contested(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For sorted entries: those that another document may partly repeat, and those with many rivals.
+    """For sorted entries: which have rivals that agree before and after the window, and many of them.
 
-    Rivals have the same window and the same bytes on one side of it, but another text. The
-    third result has the place of one entry of each group with many rivals.
+    Rivals are runs of another document with the same window and the same bytes on one side
+    of it, but another text. Told entries (``open``) make rivals of all with their window.
     """
-    rivals, many = np.zeros(len(entries), dtype=bool), np.zeros(len(entries), dtype=bool)
-    one_each = [np.zeros(0, dtype=np.int64)]
+    rivals, many = np.zeros((2, len(entries)), dtype=bool), np.zeros(len(entries), dtype=bool)
     starts = _group_starts(entries["window"])
     shared = np.flatnonzero(_spread(np.diff(np.concatenate([starts, [len(entries)]])) > 1, starts, len(entries)))
     if not len(shared):
-        return rivals, many, one_each[0]
-    for shift in (16, 0):
+        return rivals[0], rivals[1], many
+    for row, shift in enumerate((16, 0)):
         side = (entries["window"][shared].astype(np.uint64) << np.uint64(16)) | ((entries["text"][shared] >> np.uint64(shift)) & np.uint64(0xFFFF))
         order = np.argsort(side, kind="stable")
         group, rows = _group_starts(side[order]), shared[order]
-        text, key, told = (entries[name][rows] for name in ("text", "key", "open"))
+        text, key = entries["text"][rows], entries["key"][rows]
         differ = (np.minimum.reduceat(text, group) != np.maximum.reduceat(text, group)) & (
             np.minimum.reduceat(key, group) != np.maximum.reduceat(key, group))
-        differ |= np.maximum.reduceat(told, group)
         size = np.diff(np.concatenate([group, [len(rows)]]))
-        rivals[rows] |= _spread(differ, group, len(rows))
-        crowded = differ & (size >= MANY_RIVALS)
-        many[rows] |= _spread(crowded, group, len(rows))
-        one_each.append(rows[group[crowded]])
-    return rivals, many, np.concatenate(one_each)
+        rivals[row][rows] = _spread(differ, group, len(rows))
+        many[rows] |= _spread(differ & (size >= MANY_RIVALS), group, len(rows))
+    told = _spread(np.maximum.reduceat(entries["open"], starts), starts, len(entries))
+    return rivals[0] | told, rivals[1] | told, many
 
 
 def _packed(entries: np.ndarray, buckets: np.ndarray) -> pd.DataFrame:
@@ -187,12 +184,12 @@ def _sent(entries: np.ndarray, n_buckets: int) -> pd.DataFrame:
 
     Repeats of a smaller document in the same task are settled here (size kept, ``text`` 0,
     ``window`` 0) and only pass through. So do runs with many rivals, left open; one entry of
-    each such group goes on to tell the other tasks.
+    each such window goes on to tell the other tasks.
     """
     entries, repeats = settle(entries)
     settled, entries = entries[repeats], entries[~repeats]
-    _, many, one_each = contested(entries)
-    marks = entries[one_each]
+    many = contested(entries)[2]
+    marks = entries[many][_group_starts(entries["window"][many])]
     marks["size"], marks["open"] = 0, True
     through = np.concatenate([settled, entries[many]])
     through["open"] = np.arange(len(through)) >= len(settled)
@@ -271,10 +268,10 @@ def repeated_spans(rows: DataFrame, length: int, n_buckets: int) -> DataFrame:
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, n_held = [], 0
         for keys, numbers, texts in _blocks(batches):
-            owner, offset, size, window, whole = sampled_runs(texts, length)
+            owner, offset, size, back, window, whole = sampled_runs(texts, length)
             found = np.zeros(len(owner), dtype=_ENTRY)
             found["key"], found["place"] = keys[owner], (numbers[owner] << 31) + offset
-            found["size"], found["window"], found["text"] = size, window >> np.uint64(32), whole
+            found["size"], found["back"], found["window"], found["text"] = size, back, window >> np.uint64(32), whole
             held.append(found)
             n_held += len(found)
             if n_held >= HELD_ENTRIES:
@@ -287,9 +284,20 @@ def repeated_spans(rows: DataFrame, length: int, n_buckets: int) -> DataFrame:
         through = (entries["window"] == 0) & (entries["text"] == 0)
         passed, entries = entries[through], entries[~through]
         entries, repeats = settle(entries)
-        is_open = ~repeats & contested(entries)[0]
-        told = (repeats | is_open) & (entries["size"] > 0)
-        return pd.concat([_span_rows(passed, passed["open"]), _span_rows(entries[told], is_open[told])])
+        before, after, _ = contested(entries)
+        settled = entries[repeats & (entries["size"] > 0)]
+        parts = [_span_rows(passed, passed["open"]), _span_rows(settled, np.zeros(len(settled), dtype=bool))]
+        # strings that reach far beyond one side of the window are shared by rivals there only
+        is_open = ~repeats & (entries["size"] > 0) & (before | after)
+        own, before, after = entries[is_open], before[is_open], after[is_open]
+        reach, back = (length - WINDOW + 1) // 2, own["back"].astype(np.int64)
+        start = np.where(before, 0, np.maximum(0, back - (length - WINDOW - reach)))
+        end = np.where(after, own["size"], np.minimum(own["size"], back - reach + 1))
+        own["place"] += start
+        own["size"] = np.maximum(0, end - start)
+        own = own[own["size"] > 0]
+        parts.append(_span_rows(own, np.ones(len(own), dtype=bool)))
+        return pd.concat(parts)
 
     return _sorted_buckets(rows.mapInPandas(sample, "bucket long, entries binary"), judge)
 
@@ -317,7 +325,7 @@ def repeated_suffixes(rows: DataFrame, runs: DataFrame, length: int, n_buckets:
                     found["window"] = 1
                     held.append(found)
                     n_held += len(found)
-                if n_held >= HELD_ENTRIES:
+                if n_held >= HELD_ENTRIES // 2:
                     yield combined(np.concatenate(held))
                     held, n_held = [], 0
         if held:
