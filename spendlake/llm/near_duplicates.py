@@ -22,8 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.llm.tables import read
-from spendlake.session import materialize, ship_by_value
+from spendlake.llm.tables import Steps, read
+from spendlake.session import ship_by_value
 
 #: A pair of similarity 0.85 misses all trees with a probability of (1 - 0.85^3)^12 = 0.00001.
 TREES, FIRST_DEPTH, LAST_DEPTH = 12, 3, 8
@@ -91,7 +91,7 @@ def describe(docs: DataFrame, words: int) -> DataFrame:
                 shingles = shingle_set(text, words)
                 sizes.append(len(shingles))
                 items.append(item_of(shingles) if len(shingles) else None)
-                tokens.append(minwise_tokens(shingles).astype("<u4").tobytes() if len(shingles) else None)
+                tokens.append(minwise_tokens(shingles).astype("<u2").tobytes() if len(shingles) else None)
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].astype("Int64"), "item": pd.array(items, dtype="Int64"),
                 "n_shingles": np.array(sizes, dtype="int64"), "tokens": tokens,
@@ -102,11 +102,11 @@ def describe(docs: DataFrame, words: int) -> DataFrame:
 
 def _node(tree, depth: int):
     """Hash of the first ``depth`` tokens on a tree's path."""
-    return F.xxhash64(tree, F.expr(f"substring(tokens, tree * {4 * LAST_DEPTH} + 1, {4 * depth})"))
+    return F.xxhash64(tree, F.expr(f"substring(tokens, tree * {2 * LAST_DEPTH} + 1, {2 * depth})"))
 
 
 def _alike(a: bytes, b: bytes) -> float:
-    return float((np.frombuffer(a, dtype="<u4") == np.frombuffer(b, dtype="<u4")).mean())
+    return float((np.frombuffer(a, dtype="<u2") == np.frombuffer(b, dtype="<u2")).mean())
 
 
 def _pairs_within(nodes: DataFrame, least: float) -> DataFrame:
@@ -119,7 +119,7 @@ def _pairs_within(nodes: DataFrame, least: float) -> DataFrame:
                 if len(members) < 2:
                     continue
                 items = np.array([m["item"] for m in members])
-                tokens = np.stack([np.frombuffer(m["tokens"], dtype="<u4") for m in members])
+                tokens = np.stack([np.frombuffer(m["tokens"], dtype="<u2") for m in members])
                 for i in range(1, len(items)):
                     alike = (tokens[:i] == tokens[i]).mean(axis=1)
                     found += [(min(items[i], items[j]), max(items[i], items[j]), alike[j]) for j in np.flatnonzero(alike >= least)]
@@ -128,31 +128,29 @@ def _pairs_within(nodes: DataFrame, least: float) -> DataFrame:
     return nodes.mapInPandas(compare, "a long, b long, alike double")
 
 
-def candidate_pairs(items: DataFrame, least: float) -> DataFrame:
+def candidate_pairs(items: DataFrame, least: float, steps: Steps) -> DataFrame:
     """(a, b, alike): pairs of ``items`` (item, tokens) that meet in a node and look alike.
 
-    Nodes are branched level by level until all are small or the last depth is reached. Node
-    sizes are counted before any node is gathered, so no task holds a large one.
+    Nodes are branched level by level until all are small or the last depth is reached. Nodes
+    are counted before any is gathered, so no task holds a large one, and tokens only travel
+    with documents that share a node.
     """
-    paths = items.withColumn("tree", F.explode(F.array(*map(F.lit, range(TREES)))))
-    found = []
+    places, found = items.select("item", "tokens", F.explode(F.array(*map(F.lit, range(TREES)))).alias("tree")), []
     for depth in range(FIRST_DEPTH, LAST_DEPTH + 1):
-        level = paths.withColumn("node", _node(F.col("tree"), depth))
+        level = places.select("item", "tree", _node(F.col("tree"), depth).alias("node"))
         sizes = level.groupBy("node").agg(F.count("*").alias("size"), F.min("item").alias("first")).where("size > 1")
-        sizes = materialize(sizes)
-        held = level.join(sizes, "node")
-        small = held.where(F.col("size") <= SMALL_NODE).groupBy("node").agg(F.collect_list(F.struct("item", "tokens")).alias("members"))
+        held = steps.keep(level.join(steps.keep(sizes), "node"))
+        small = held.where(F.col("size") <= SMALL_NODE).join(items, "item")
+        small = small.groupBy("node").agg(F.collect_list(F.struct("item", "tokens")).alias("members"))
         found.append(_pairs_within(small.select("members"), least))
-        large = sizes.where(F.col("size") > SMALL_NODE)
+        large = held.where(F.col("size") > SMALL_NODE)
         if large.isEmpty():
             break
-        firsts = large.select("first").distinct().join(items.select(F.col("item").alias("first"), F.col("tokens").alias("theirs")), "first")
-        paths = materialize(held.where(F.col("size") > SMALL_NODE).select("item", "tokens", "tree", "first"))
-        tied = paths.select("item", "tokens", "first").where("item != first").join(firsts, "first")
+        firsts = items.select(F.col("item").alias("first"), F.col("tokens").alias("theirs"))
+        tied = large.where("item != first").select("item", "first").distinct().join(items, "item").join(firsts, "first")
         found.append(_screened(tied, least))
-        paths = paths.drop("first")
-    pairs = reduce(DataFrame.unionByName, found)
-    return pairs.groupBy("a", "b").agg(F.max("alike").alias("alike"))
+        places = large.select("item", "tree").join(items, "item")
+    return reduce(DataFrame.unionByName, found).groupBy("a", "b").agg(F.max("alike").alias("alike"))
 
 
 def _screened(tied: DataFrame, least: float) -> DataFrame:
@@ -182,34 +180,32 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").join(left, "a").join(right, "b").mapInPandas(check, "a long, b long")
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, steps: Steps) -> DataFrame:
     """(item, root): the smallest item connected to each item of ``edges`` (a, b).
 
-    Each round points every item to the smallest root among its neighbours and replaces
-    edges by those between roots, so that chains shrink by at least half; it ends when
-    no edge is left between different roots.
+    In each round every item points to its smallest neighbour, pointers are followed twice, and
+    edges are drawn anew between the items they lead to. Groups shrink by at least half each
+    time; it ends when no edge is left.
     """
-    edges = materialize(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct())
+    edges = steps.keep(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
     roots = None
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        step = both.groupBy(F.col("a").alias("item")).agg(F.min("b").alias("near"))
-        step = materialize(step.select("item", F.least("item", "near").alias("root")))
-        # follow the pointers to their ends; they always lead to smaller items
-        while True:
-            onward = step.select(F.col("item").alias("root"), F.col("root").alias("next"))
-            moved = step.join(onward, "root", "left").select("item", F.coalesce("next", "root").alias("next"), "root")
-            moved = materialize(moved)
-            step = moved.select("item", F.col("next").alias("root"))
-            if moved.where("next != root").isEmpty():
-                break
-        known = step if roots is None else roots.join(step.select(F.col("item").alias("root"), F.col("root").alias("next")), "root", "left").select(
-            "item", F.coalesce("next", "root").alias("root"))
-        roots = materialize(known)
+        near = both.groupBy(F.col("a").alias("item")).agg(F.min("b").alias("near"))
+        near = steps.keep(near.select("item", F.least("item", "near").alias("root")))
+        step = near
+        for _ in range(2):
+            step = step.join(near.select(F.col("item").alias("root"), F.col("root").alias("next")), "root").select("item", F.col("next").alias("root"))
+        step = steps.keep(step)
+        onward = step.select(F.col("item").alias("root"), F.col("root").alias("next"))
+        roots = step if roots is None else steps.keep(
+            roots.join(onward, "root", "left").select("item", F.coalesce("next", "root").alias("root")))
         a = step.select(F.col("item").alias("a"), F.col("root").alias("x"))
         b = step.select(F.col("item").alias("b"), F.col("root").alias("y"))
-        edges = edges.join(a, "a").join(b, "b").where("x != y")
-        edges = materialize(edges.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+        # an item that points on keeps an edge to where it points, so nothing comes apart
+        drawn = edges.join(a, "a").join(b, "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
+        drawn = drawn.unionByName(step.join(near.select(F.col("item").alias("root"), F.col("root").alias("next")), "root").select(F.col("root").alias("a"), F.col("next").alias("b")))
+        edges = steps.keep(drawn.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     return roots if roots is not None else edges.select(F.col("a").alias("item"), F.col("b").alias("root"))
 
 
@@ -221,23 +217,26 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     and are kept. NULL ids count as the largest; a group of them only has a NULL id and
     keeps all. Other columns are ignored.
     """
-    described = materialize(describe(docs, words))
+    steps = Steps(docs.sparkSession, "near-duplicates")
+    described = steps.keep(describe(docs, words))
     items = described.where("item IS NOT NULL").groupBy("item").agg(F.min("doc_id").alias("least"), F.first("tokens").alias("tokens"))
-    items = materialize(items)
-    pairs = materialize(candidate_pairs(items.select("item", "tokens"), percent / 100 - SCREEN_MARGIN))
+    items = steps.keep(items)
+    pairs = steps.keep(candidate_pairs(items.select("item", "tokens"), percent / 100 - SCREEN_MARGIN, steps))
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
-    wanted = involved.join(described.select("item", "doc_id"), "item").groupBy("item").agg(F.min("doc_id").alias("doc_id"))
-    sets = materialize(_sets(docs, wanted, words))
+    wanted = involved.join(items.select("item", F.col("least").alias("doc_id")), "item")
+    sets = steps.keep(_sets(docs, wanted, words))
     # most links follow from each item's best match; other pairs matter only between groups
     best = pairs.groupBy("b").agg(F.max_by("a", F.struct("alike", "a")).alias("a"))
-    first = materialize(confirm(best, sets, percent))
-    groups = components(first)
+    first = steps.keep(confirm(best, sets, percent))
+    groups = components(first, steps)
     a = groups.select(F.col("item").alias("a"), F.col("root").alias("x"))
     b = groups.select(F.col("item").alias("b"), F.col("root").alias("y"))
-    open_pairs = pairs.join(best.select("a", "b"), ["a", "b"], "left_anti").join(a, "a", "left").join(b, "b", "left")
-    open_pairs = open_pairs.where("coalesce(x, a) != coalesce(y, b)")
-    groups = components(first.unionByName(confirm(open_pairs, sets, percent)))
+    apart = pairs.join(a, "a", "left").join(b, "b", "left").where("coalesce(x, a) != coalesce(y, b)")
+    apart = apart.join(best.select("a", "b"), ["a", "b"], "left_anti")
+    more = steps.keep(confirm(apart, sets, percent))
+    if not more.isEmpty():
+        groups = components(first.unionByName(more), steps)
 
     rooted = items.select("item", "least").join(groups, "item", "left").withColumn("root", F.coalesce("root", "item"))
     smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
