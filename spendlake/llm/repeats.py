@@ -34,7 +34,7 @@ from spendlake.session import ship_by_value
 WINDOW = 8
 #: Text bytes hashed at once, and entries held before they are sent: they bound a task's memory.
 BLOCK_BYTES = 400_000
-HELD_ENTRIES = 500_000
+HELD_ENTRIES = 300_000
 #: Rivals of a run in one task from which its suffixes are sorted one by one without asking other tasks.
 MANY_RIVALS = 64
 
