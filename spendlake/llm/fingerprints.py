@@ -28,6 +28,8 @@ OPPOSITE = 6
 #: Difference at which texts count as unrelated: what two independent digests show on average.
 UNRELATED = BUCKETS * 1.625
 
+_LAST = (1 << 63) - 1
+
 
 def triplet_counts(data: bytes) -> np.ndarray:
     """Hashed counts of the byte triplets in every five-byte window (short texts are padded)."""
@@ -69,8 +71,7 @@ def edited_text(text: str, following: str) -> str:
 
 
 def _order() -> tuple[Column, Column]:
-    last = F.lit((1 << 63) - 1)
-    return F.coalesce(F.col("doc_id"), last), F.xxhash64(F.coalesce("text", F.lit("")))
+    return F.coalesce(F.col("doc_id"), F.lit(_LAST)), F.xxhash64(F.coalesce("text", F.lit("")))
 
 
 def beside_next(docs: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def beside_next(docs: DataFrame) -> DataFrame:
     key, tie = _order()
     rows = docs.select(key.alias("key"), tie.alias("tie"), "doc_id", "text")
     bounds = sorted(set(rows.approxQuantile("key", [i / parts for i in range(1, parts)], 0.25 / parts)))
-    part = F.size(F.filter(F.array(*map(F.lit, map(int, bounds))), lambda b: b <= F.col("key"))) if bounds else F.lit(0)
+    part = F.size(F.filter(F.array(*(F.lit(min(int(b), _LAST)) for b in bounds)), lambda b: b <= F.col("key"))) if bounds else F.lit(0)
     rows = rows.withColumn("part", part)
     firsts = sorted((r["part"], *r["first"]) for r in rows.groupBy("part").agg(F.min(F.struct("key", "tie")).alias("first")).collect())
     ahead = {(key, tie): firsts[i - 1][0] for i, (_, key, tie) in enumerate(firsts)}

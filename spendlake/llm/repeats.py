@@ -27,6 +27,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType
 
 from spendlake.llm.tables import read
 from spendlake.session import ship_by_value
@@ -358,7 +359,7 @@ def _joined(entries: np.ndarray) -> pd.DataFrame:
     return _span_rows(out, np.zeros(len(out), dtype=bool))
 
 
-@F.pandas_udf("array<long>")
+@F.pandas_udf(ArrayType(LongType()))
 def covered_ranges(nth: pd.Series, spans: pd.Series, more: pd.Series, length: pd.Series) -> pd.Series:
     """Starts and ends of the maximal ranges that the found strings cover, in turn."""
     removed = []
@@ -417,7 +418,7 @@ def whole_characters(data: bytes, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def cut_text(texts: pd.Series, removed: pd.Series) -> pd.Series:
     """Texts without the complete characters of the removed ranges."""
     out = []
