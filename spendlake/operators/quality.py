@@ -84,7 +84,7 @@ def missing_days(events: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     calendar = spark.range(1).select(
         F.explode(F.sequence(F.lit(start), F.lit(end))).alias("usage_date")
     )
-    present = events.select("usage_date").filter(F.col("usage_date").isNotNull())
+    present = events.select("usage_date").filter(F.col("usage_date").isNotNull()).distinct()
     return calendar.join(present, "usage_date", "left_anti")
 
 

@@ -88,9 +88,15 @@ def id_bucket(buckets: int) -> F.Column:
 
 
 def normalized_buckets(spark: SparkSession, root: str) -> int:
-    """The bucket count recorded with a normalized layer (1 when none is recorded)."""
+    """The bucket count recorded with a normalized layer.
+
+    A merge under a wrong count would replace folders that hold other ids, so a layer
+    without its record (its first write did not finish) is refused.
+    """
     text = files.read_small_text(spark, f"{root}/{NORMALIZED}/{LAYOUT_FILE}")
-    return int(text) if text else 1
+    if not text:
+        raise FileNotFoundError(f"{root}/{NORMALIZED} has no {LAYOUT_FILE}; write the layer again before merging into it")
+    return int(text)
 
 
 def write_normalized(raw: DataFrame, root: str, buckets: int | None = None) -> int:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 DAY = "usage_date"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -39,7 +39,7 @@ def write_small_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_small_text(spark: SparkSession, path: str) -> str | None:
     """Read metadata written by ``write_small_text``; None when the file is missing."""
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         return None
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -64,7 +64,7 @@ def parquet_scan(
     A missing folder reads as an empty table of the schema, so the first run of
     an incremental job needs no special case.
     """
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     if start is not None:

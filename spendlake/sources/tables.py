@@ -50,10 +50,13 @@ def billing_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a table of ``tables_dir`` as a file stream (new files become new micro-batches)."""
+    """Read a table of ``tables_dir``, one file or a folder of files, as a file stream.
+
+    New files become new micro-batches. The path is a pattern that only the table's own name
+    matches, because Spark refuses to stream a plain path to a single file.
+    """
     return (
         spark.readStream.schema(schemas.TABLES[name])
-        .option("pathGlobFilter", f"{name}.parquet")
         .option("maxFilesPerTrigger", 64)
-        .parquet(tables_dir)
+        .parquet(f"{table_path(tables_dir, name)[:-1]}[t]")
     )
