@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
@@ -148,21 +149,36 @@ def contested(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _packed(entries: np.ndarray, buckets: np.ndarray) -> pd.DataFrame:
-    """One row for each bucket, its entries column by column so that they compress."""
-    order = np.argsort(buckets, kind="stable")
+    """One row for each bucket, with its entries in order of documents."""
+    order = np.lexsort((entries["place"], entries["key"], buckets))
     entries, buckets = entries[order], buckets[order]
     starts = _group_starts(buckets)
-    rows = [(int(part_bucket), b"".join(part[name].tobytes() for name in _ENTRY.names))
-            for part_bucket, part in zip(buckets[starts], np.split(entries, starts[1:]))] if len(entries) else []
+    rows = [(int(bucket), _compressed(part)) for bucket, part in zip(buckets[starts], np.split(entries, starts[1:]))] if len(entries) else []
     return pd.DataFrame(rows, columns=["bucket", "entries"])
 
 
+def _compressed(entries: np.ndarray) -> bytes:
+    """Entries as their number and compressed columns.
+
+    Keys become distances, and the first bytes of a column's values stand together, then the
+    second ones and so on, so that only the hashes take their full room.
+    """
+    columns = {name: np.ascontiguousarray(entries[name]) for name in _ENTRY.names}
+    columns["key"] = np.diff(columns["key"], prepend=np.int64(0))
+    planes = [column.view(np.uint8).reshape(len(entries), -1).T.tobytes() for column in columns.values()]
+    return len(entries).to_bytes(8, "little") + pa.compress(b"".join(planes), codec="zstd", asbytes=True)
+
+
 def _unpacked(data: bytes) -> np.ndarray:
-    entries, at = np.empty(len(data) // _ENTRY.itemsize, dtype=_ENTRY), 0
+    size, at = int.from_bytes(data[:8], "little"), 0
+    entries = np.empty(size, dtype=_ENTRY)
+    planes = np.frombuffer(pa.decompress(data[8:], decompressed_size=size * _ENTRY.itemsize, codec="zstd", asbytes=True), dtype=np.uint8)
     for name in _ENTRY.names:
-        kind = _ENTRY[name]
-        entries[name] = np.frombuffer(data, dtype=kind, count=len(entries), offset=at)
-        at += len(entries) * kind.itemsize
+        width = _ENTRY[name].itemsize
+        column = np.ascontiguousarray(planes[at : at + size * width].reshape(width, size).T)
+        entries[name] = column.view(_ENTRY[name]).ravel()
+        at += size * width
+    entries["key"] = np.cumsum(entries["key"])
     return entries
 
 
@@ -196,7 +212,6 @@ def _sent(entries: np.ndarray, n_buckets: int) -> pd.DataFrame:
     through["open"] = np.arange(len(through)) >= len(settled)
     through["window"], through["text"] = 0, 0
     rest = np.concatenate([entries[~many], marks])
-    rest = rest[np.argsort(rest["key"], kind="stable")]
     passing = n_buckets + np.arange(len(through)) * n_buckets // max(1, len(through))
     return _packed(np.concatenate([rest, through]), np.concatenate([rest["window"] % n_buckets, passing]))
 
