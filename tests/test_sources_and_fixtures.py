@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlake import schemas
 from spendlake.operators import aggregate, versions
-from spendlake.plans import anomalies, telemetry
+from spendlake.plans import anomalies, ingest, telemetry
 from spendlake.sources import files
 
 D = dt.date
@@ -74,3 +74,10 @@ def test_exact_percentiles_match_numpy_when_narrowing(spark):
         for name, q in (("p50", 0.5), ("p95", 0.95), ("p0", 0.0)):
             assert abs(getattr(got[g], name) - float(np.quantile(vals, q))) < 1e-12
     assert "d" not in got
+
+
+def test_csv_ingest_writes_its_report_per_file(spark, sf001, out_dir):
+    ingest.ingest_billing_csv(spark, sf001, out_dir=out_dir)
+    written = spark.read.parquet(f"{out_dir}/file_report")
+    expected = ingest.csv_file_quality_report(spark, sf001)
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, expected.collect()))
