@@ -6,7 +6,8 @@ they probably take the same path. A node with few documents is compared exhausti
 larger one is branched again by its next token, and meanwhile each of its documents is compared
 with the node's first one, which ties dense groups of copies together without
 looking at all their pairs. Candidates are screened on signatures and every link is confirmed
-on the full sets. Groups are the connected components of the links.
+on the full sets. Groups are the connected components of the links. Nodes that are still large at
+the last level and hold several groups are compared exhaustively on the full sets, block by block.
 
 Documents with equal sets are one item throughout, however many copies there are.
 """
@@ -29,6 +30,8 @@ from spendlake.session import ship_by_value
 TREES, FIRST_DEPTH, LAST_DEPTH = 12, 3, 8
 #: Documents in a node that is compared exhaustively.
 SMALL_NODE = 24
+#: Documents in a block of a node that stays large, and shingles that are counted at once there.
+BLOCK, COLUMNS = 256, 4096
 #: How far an estimate from TREES x LAST_DEPTH tokens may fall below the similarity (over 4 deviations).
 SCREEN_MARGIN = 0.16
 
@@ -128,10 +131,11 @@ def _pairs_within(nodes: DataFrame, least: float) -> DataFrame:
     return nodes.mapInPandas(compare, "a long, b long, alike double")
 
 
-def candidate_pairs(items: DataFrame, least: float, steps: Steps) -> DataFrame:
+def candidate_pairs(items: DataFrame, least: float, steps: Steps) -> tuple[DataFrame, DataFrame]:
     """(a, b, alike): pairs of ``items`` (item, tokens) that meet in a node and look alike.
 
-    Nodes are branched level by level until all are small or the last depth is reached. Nodes
+    Nodes are branched level by level until all are small or the last depth is reached; what is
+    in large nodes then is given as (node, item, size), for :func:`links_within`. Nodes
     are counted before any is gathered, so no task holds a large one, and tokens only travel
     with documents that share a node.
     """
@@ -150,7 +154,7 @@ def candidate_pairs(items: DataFrame, least: float, steps: Steps) -> DataFrame:
         tied = large.where("item != first").select("item", "first").distinct().join(items, "item").join(firsts, "first")
         found.append(_screened(tied, least))
         places = large.select("item", "tree").join(items, "item")
-    return reduce(DataFrame.unionByName, found).groupBy("a", "b").agg(F.max("alike").alias("alike"))
+    return reduce(DataFrame.unionByName, found).groupBy("a", "b").agg(F.max("alike").alias("alike")), large.select("node", "item", "size")
 
 
 def _screened(tied: DataFrame, least: float) -> DataFrame:
@@ -180,6 +184,58 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").join(left, "a").join(right, "b").mapInPandas(check, "a long, b long")
 
 
+def links_within(crowded: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar sets of each large node (node, item, size).
+
+    Nodes whose items are all in one of the ``groups`` (item, root) already are left out. The others are
+    dealt into blocks, and each pair of blocks is compared whole, so no task holds a node.
+    """
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        items = block["item"].to_numpy()
+        links = _spanning_links(_similar([np.frombuffer(s, dtype="<u8") for s in block["shingles"]], percent)) if block["root"].nunique() > 1 else []
+        return pd.DataFrame([(items[i], items[j]) for i, j in links], columns=["a", "b"]).astype("int64")
+
+    rooted = crowded.join(groups, "item", "left").withColumn("root", F.coalesce("root", "item"))
+    apart = rooted.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    blocks = rooted.join(apart.select("node"), "node").withColumn("parts", F.ceil(F.col("size") / BLOCK))
+    blocks = blocks.withColumn("own", F.pmod(F.xxhash64("item"), "parts")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    blocks = blocks.select("node", "item", "root", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"))
+    return blocks.join(sets, "item").groupBy("node", "left", "right").applyInPandas(compare, "a long, b long")
+
+
+def _similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the sets are similar, as a square table, from the numbers of members that they share."""
+    sizes = np.array([len(s) for s in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, shared = np.repeat(np.arange(len(sets)), sizes), count > 1
+    owner, column = owner[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    both = np.zeros((len(sets), len(sets)), dtype=np.float64)
+    for at in range(0, int(shared.sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, [at, at + COLUMNS]))
+        table = np.zeros((len(sets), COLUMNS), dtype=np.float32)
+        table[owner[part], column[part] - at] = 1
+        both += table @ table.T
+    return 100 * both >= percent * (sizes[:, None] + sizes - both)
+
+
+def _spanning_links(similar: np.ndarray) -> list[tuple[int, int]]:
+    """Just enough of the links in a square table to connect what they connect."""
+    seen, links = np.zeros(len(similar), dtype=bool), []
+    for first in range(len(similar)):
+        queue = [] if seen[first] else [first]
+        seen[first] = True
+        while queue:
+            i = queue.pop()
+            new = np.flatnonzero(similar[i] & ~seen)
+            seen[new] = True
+            queue += new.tolist()
+            links += [(i, j) for j in new]
+    return links
+
+
 def components(edges: DataFrame, steps: Steps) -> DataFrame:
     """(item, root): the smallest item connected to each item of ``edges`` (a, b).
 
@@ -221,9 +277,10 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     described = steps.keep(describe(docs, words))
     items = described.where("item IS NOT NULL").groupBy("item").agg(F.min("doc_id").alias("least"), F.first("tokens").alias("tokens"))
     items = steps.keep(items)
-    pairs = steps.keep(candidate_pairs(items.select("item", "tokens"), percent / 100 - SCREEN_MARGIN, steps))
+    pairs, crowded = candidate_pairs(items.select("item", "tokens"), percent / 100 - SCREEN_MARGIN, steps)
+    pairs = steps.keep(pairs)
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("item")).unionByName(crowded.select("item")).distinct()
     wanted = involved.join(items.select("item", F.col("least").alias("doc_id")), "item")
     sets = steps.keep(_sets(docs, wanted, words))
     # most links follow from each item's best match; other pairs matter only between groups
@@ -234,7 +291,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     b = groups.select(F.col("item").alias("b"), F.col("root").alias("y"))
     apart = pairs.join(a, "a", "left").join(b, "b", "left").where("coalesce(x, a) != coalesce(y, b)")
     apart = apart.join(best.select("a", "b"), ["a", "b"], "left_anti")
-    more = steps.keep(confirm(apart, sets, percent))
+    more = steps.keep(confirm(apart, sets, percent).unionByName(links_within(crowded, groups, sets, percent)))
     if not more.isEmpty():
         groups = components(first.unionByName(more), steps)
 

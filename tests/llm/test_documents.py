@@ -93,6 +93,16 @@ def test_near_duplicates_equal_brute_force(spark, odd, empty):
     assert near_duplicates.group_near_duplicates(empty).count() == 0
 
 
+def test_variants_of_a_template_are_one_group(spark):
+    # each variant is like the template only, as 5 of its 300 words differ from all others
+    rows = [(1000, " ".join(f"w{i}" for i in range(300)))]
+    for n in range(600):
+        changed = {(n * 7 + 61 * i) % 300 for i in range(5)}
+        rows.append((n, " ".join(f"v{n}x{i}" if i in changed else f"w{i}" for i in range(300))))
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=85)
+    assert {tuple(r) for r in found.select("component_id").distinct().collect()} == {(0,)}
+
+
 def test_components_of_long_chains(spark):
     from spendlake.llm.tables import Steps
 
