@@ -9,14 +9,19 @@ looking at all their pairs. Candidates are screened on signatures and every link
 on the full sets. Groups are the connected components of the links. Nodes that are still large at
 the last level and hold several groups are compared exhaustively on the full sets, block by block.
 
+The deeper a node, the likelier similar documents part before it. Documents that had to be branched so
+deep that links may be missed get further turns, each with new trees, until that is unlikely enough.
+
 Documents with equal sets are one item throughout, however many copies there are.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -26,8 +31,9 @@ from pyspark.sql import functions as F
 from spendlake.llm.tables import Steps, read
 from spendlake.session import ship_by_value
 
-#: A pair of similarity 0.85 misses all trees with a probability of (1 - 0.85^3)^12 = 0.00001.
-TREES, FIRST_DEPTH, LAST_DEPTH = 12, 3, 8
+TREES, LAST_DEPTH = 12, 8
+#: Probability at most with which a pair at the similarity limit shares no node in which it is compared.
+MISSED = 0.00002
 #: Documents in a node that is compared exhaustively.
 SMALL_NODE = 24
 #: Documents in a block of a node that stays large, and shingles that are counted at once there.
@@ -39,7 +45,21 @@ _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuv
 _SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
-_FACTORS = (np.random.RandomState(7).randint(1, 1 << 62, TREES * LAST_DEPTH).astype(np.uint64) << np.uint64(1)) | np.uint64(1)
+
+
+def hash_orders(turn: int) -> np.ndarray:
+    """Factors of the TREES x LAST_DEPTH hash orders of a turn."""
+    return (np.random.RandomState(7 + turn).randint(1, 1 << 62, TREES * LAST_DEPTH).astype(np.uint64) << np.uint64(1)) | np.uint64(1)
+
+
+def depths(similarity: float) -> tuple[int, int]:
+    """First and last level to branch to.
+
+    The first is the deepest one at which a single turn misses few enough pairs. At the last one, a tree
+    still finds every sixth pair or more, so a few turns do.
+    """
+    last = next((d - 1 for d in range(2, LAST_DEPTH + 1) if similarity**d < 0.16), LAST_DEPTH)
+    return max((d for d in range(1, last + 1) if (1 - similarity**d) ** TREES <= MISSED), default=1), last
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -70,11 +90,11 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(shingles)
 
 
-def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
-    """The smallest member of a non-empty set under each of TREES x LAST_DEPTH hash orders."""
-    lowest = np.full(len(_FACTORS), np.iinfo(np.uint64).max, dtype=np.uint64)
+def minwise_tokens(shingles: np.ndarray, orders: np.ndarray) -> np.ndarray:
+    """The smallest member of a non-empty set under each of the hash orders."""
+    lowest = np.full(len(orders), np.iinfo(np.uint64).max, dtype=np.uint64)
     for at in range(0, len(shingles), 256):
-        block = shingles[at : at + 256, None] * _FACTORS
+        block = shingles[at : at + 256, None] * orders
         np.minimum(lowest, (block ^ (block >> np.uint64(31))).min(axis=0), out=lowest)
     return lowest
 
@@ -88,13 +108,14 @@ def describe(docs: DataFrame, words: int) -> DataFrame:
     """(doc_id, item, n_shingles, tokens): ``item`` is equal for equal sets and NULL for empty ones."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        orders = hash_orders(0)
         for batch in batches:
             items, sizes, tokens = [], [], []
             for text in batch["text"]:
                 shingles = shingle_set(text, words)
                 sizes.append(len(shingles))
                 items.append(item_of(shingles) if len(shingles) else None)
-                tokens.append(minwise_tokens(shingles).astype("<u2").tobytes() if len(shingles) else None)
+                tokens.append(minwise_tokens(shingles, orders).astype("<u2").tobytes() if len(shingles) else None)
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].astype("Int64"), "item": pd.array(items, dtype="Int64"),
                 "n_shingles": np.array(sizes, dtype="int64"), "tokens": tokens,
@@ -103,6 +124,18 @@ def describe(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, item long, n_shingles long, tokens binary")
 
 
+def describe_again(items: DataFrame, turn: int) -> DataFrame:
+    """``items`` (item, root, missed, shingles) with the tokens of another turn in place of the shingles."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        orders = hash_orders(turn)
+        for batch in batches:
+            tokens = [minwise_tokens(np.frombuffer(s, dtype="<u8"), orders).astype("<u2").tobytes() for s in batch["shingles"]]
+            yield batch[["item", "root", "missed"]].assign(tokens=tokens)
+
+    return items.select("item", "root", "missed", "shingles").mapInPandas(run, "item long, root long, missed double, tokens binary")
+
+
 def _node(tree, depth: int):
     """Hash of the first ``depth`` tokens on a tree's path."""
     return F.xxhash64(tree, F.expr(f"substring(tokens, tree * {2 * LAST_DEPTH} + 1, {2 * depth})"))
@@ -113,7 +146,7 @@ def _alike(a: bytes, b: bytes) -> float:
 
 
 def _pairs_within(nodes: DataFrame, least: float) -> DataFrame:
-    """Pairs of each small node whose signatures agree well enough."""
+    """Pairs of each small node, from different groups, whose signatures agree well enough."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -121,40 +154,52 @@ def _pairs_within(nodes: DataFrame, least: float) -> DataFrame:
             for members in batch["members"]:
                 if len(members) < 2:
                     continue
-                items = np.array([m["item"] for m in members])
+                items, roots = (np.array([m[name] for m in members]) for name in ("item", "root"))
                 tokens = np.stack([np.frombuffer(m["tokens"], dtype="<u2") for m in members])
                 for i in range(1, len(items)):
                     alike = (tokens[:i] == tokens[i]).mean(axis=1)
-                    found += [(min(items[i], items[j]), max(items[i], items[j]), alike[j]) for j in np.flatnonzero(alike >= least)]
+                    found += [(min(items[i], items[j]), max(items[i], items[j]), alike[j]) for j in np.flatnonzero((alike >= least) & (roots[:i] != roots[i]))]
             yield pd.DataFrame(found, columns=["a", "b", "alike"])
 
     return nodes.mapInPandas(compare, "a long, b long, alike double")
 
 
-def candidate_pairs(items: DataFrame, least: float, steps: Steps) -> tuple[DataFrame, DataFrame]:
-    """(a, b, alike): pairs of ``items`` (item, tokens) that meet in a node and look alike.
+def candidate_pairs(items: DataFrame, similarity: float, steps: Steps) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(a, b, alike): pairs of ``items`` that meet in a node, look alike and are in different groups.
+
+    ``items`` holds (item, tokens, root, missed): ``root`` is the item's group so far, and ``missed`` the
+    logarithm of the probability that earlier turns missed a link of it. Nodes are branched level by level
+    until all are small or the last depth is reached; what is in large nodes then is given as (node, item,
+    size), for :func:`links_within`. The third table has the items that need another turn (item, missed).
+    A pair needs one only if both its items do.
 
-    Nodes are branched level by level until all are small or the last depth is reached; what is
-    in large nodes then is given as (node, item, size), for :func:`links_within`. Nodes
-    are counted before any is gathered, so no task holds a large one, and tokens only travel
+    Nodes are counted before any is gathered, so no task holds a large one, and tokens only travel
     with documents that share a node.
     """
-    places, found = items.select("item", "tokens", F.explode(F.array(*map(F.lit, range(TREES)))).alias("tree")), []
-    for depth in range(FIRST_DEPTH, LAST_DEPTH + 1):
-        level = places.select("item", "tree", _node(F.col("tree"), depth).alias("node"))
-        sizes = level.groupBy("node").agg(F.count("*").alias("size"), F.min("item").alias("first")).where("size > 1")
-        held = steps.keep(level.join(steps.keep(sizes), "node"))
-        small = held.where(F.col("size") <= SMALL_NODE).join(items, "item")
-        small = small.groupBy("node").agg(F.collect_list(F.struct("item", "tokens")).alias("members"))
+    least, (first, last) = similarity - SCREEN_MARGIN, depths(similarity)
+    chance = [math.log(1 - similarity**depth) for depth in range(1, last + 1)]
+    known = items.select("item", "tokens", "root")
+    places, found, deeper = known.withColumn("tree", F.explode(F.array(*map(F.lit, range(TREES))))), [], []
+    for depth in range(first, last + 1):
+        level = places.select("item", "root", "tree", _node(F.col("tree"), depth).alias("node"))
+        sizes = level.groupBy("node").agg(F.count("*").alias("size"), F.min("item").alias("first"), F.min("root").alias("low"), F.max("root").alias("high"))
+        held = steps.keep(level.join(steps.keep(sizes.where("low != high").drop("low", "high")), "node"))
+        small = held.where(F.col("size") <= SMALL_NODE).drop("root").join(known, "item")
+        small = small.groupBy("node").agg(F.collect_list(F.struct("item", "tokens", "root")).alias("members"))
         found.append(_pairs_within(small.select("members"), least))
         large = held.where(F.col("size") > SMALL_NODE)
         if large.isEmpty():
             break
-        firsts = items.select(F.col("item").alias("first"), F.col("tokens").alias("theirs"))
-        tied = large.where("item != first").select("item", "first").distinct().join(items, "item").join(firsts, "first")
-        found.append(_screened(tied, least))
-        places = large.select("item", "tree").join(items, "item")
-    return reduce(DataFrame.unionByName, found).groupBy("a", "b").agg(F.max("alike").alias("alike")), large.select("node", "item", "size")
+        firsts = known.select(F.col("item").alias("first"), F.col("tokens").alias("theirs"), F.col("root").alias("other"))
+        tied = large.where("item != first").select("item", "first").distinct().join(known, "item").join(firsts, "first")
+        found.append(_screened(tied.where("root != other"), least))
+        if depth < last:
+            deeper.append(large.select("item", F.lit(chance[depth] - chance[depth - 1]).alias("more")))
+            places = large.select("item", "tree").join(known, "item")
+    missed = items.select("item", (F.col("missed") + TREES * chance[first - 1]).alias("more"))
+    missed = reduce(DataFrame.unionByName, deeper, missed).groupBy("item").agg(F.sum("more").alias("missed"))
+    pairs = reduce(DataFrame.unionByName, found).groupBy("a", "b").agg(F.max("alike").alias("alike"))
+    return pairs, large.select("node", "item", "size"), missed.where(F.col("missed") > math.log(MISSED))
 
 
 def _screened(tied: DataFrame, least: float) -> DataFrame:
@@ -277,23 +322,32 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     described = steps.keep(describe(docs, words))
     items = described.where("item IS NOT NULL").groupBy("item").agg(F.min("doc_id").alias("least"), F.first("tokens").alias("tokens"))
     items = steps.keep(items)
-    pairs, crowded = candidate_pairs(items.select("item", "tokens"), percent / 100 - SCREEN_MARGIN, steps)
-    pairs = steps.keep(pairs)
+    alone = items.select("item", "tokens", F.col("item").alias("root"), F.lit(0.0).alias("missed"))
+    pairs, crowded, unsure = candidate_pairs(alone, percent / 100, steps)
+    pairs, unsure = steps.keep(pairs), steps.keep(unsure)
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("item")).unionByName(crowded.select("item")).distinct()
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("item"))
+    involved = involved.unionByName(crowded.select("item")).unionByName(unsure.select("item")).distinct()
     wanted = involved.join(items.select("item", F.col("least").alias("doc_id")), "item")
     sets = steps.keep(_sets(docs, wanted, words))
     # most links follow from each item's best match; other pairs matter only between groups
     best = pairs.groupBy("b").agg(F.max_by("a", F.struct("alike", "a")).alias("a"))
-    first = steps.keep(confirm(best, sets, percent))
-    groups = components(first, steps)
+    links = steps.keep(confirm(best, sets, percent))
+    groups = components(links, steps)
     a = groups.select(F.col("item").alias("a"), F.col("root").alias("x"))
     b = groups.select(F.col("item").alias("b"), F.col("root").alias("y"))
     apart = pairs.join(a, "a", "left").join(b, "b", "left").where("coalesce(x, a) != coalesce(y, b)")
     apart = apart.join(best.select("a", "b"), ["a", "b"], "left_anti")
-    more = steps.keep(confirm(apart, sets, percent).unionByName(links_within(crowded, groups, sets, percent)))
-    if not more.isEmpty():
-        groups = components(first.unionByName(more), steps)
+    for turn in count(1):
+        more = steps.keep(confirm(apart, sets, percent).unionByName(links_within(crowded, groups, sets, percent)))
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            groups = components(links, steps)
+        if unsure.isEmpty():
+            break
+        again = unsure.join(groups, "item", "left").withColumn("root", F.coalesce("root", "item")).join(sets, "item")
+        apart, crowded, unsure = candidate_pairs(steps.keep(describe_again(again, turn)), percent / 100, steps)
+        unsure = steps.keep(unsure)
 
     rooted = items.select("item", "least").join(groups, "item", "left").withColumn("root", F.coalesce("root", "item"))
     smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))

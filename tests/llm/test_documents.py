@@ -103,6 +103,14 @@ def test_variants_of_a_template_are_one_group(spark):
     assert {tuple(r) for r in found.select("component_id").distinct().collect()} == {(0,)}
 
 
+def test_pairs_are_found_among_documents_that_share_boilerplate(spark):
+    # two documents of a pair share 177 of 221 words, any others 160 of 238
+    shared = " ".join(f"b{i}" for i in range(160))
+    rows = [(n, " ".join([shared, *(f"p{n // 2}x{i}" for i in range(17)), *(f"o{n}x{i}" for i in range(22))])) for n in range(600)]
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=1, percent=80)
+    assert all(r["component_id"] == r["doc_id"] // 2 * 2 for r in found.collect())
+
+
 def test_components_of_long_chains(spark):
     from spendlake.llm.tables import Steps
 
