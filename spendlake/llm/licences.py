@@ -1,7 +1,7 @@
 """Licence scan: known licence sentences, matched in order against licence rules.
 
-Lines and sentences are normalised (case, punctuation, years, white space) and looked up in a
-table of licence sentences, which turns a text into a sequence of sentence identifiers. A
+Known licence sentences are looked up at every word of a text, whatever its case, punctuation and
+line ends, which turns the text into a sequence of sentence identifiers. A
 rule names a licence and the identifiers that must follow each other in that
 sequence; other text may stand between them within a limit of sentences.
 """
@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from bisect import bisect
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,8 @@ RULES = (
 #: Licences that forbid or restrict use as training data.
 RESTRICTED = ("CC-BY-NC-4.0", "GPL", "GPL-3.0", "proprietary")
 
-_END = re.compile(r"\n|(?<=[.!?;:])\s+")
+#: Ends of sentences and paragraphs; other line ends only wrap a sentence.
+_END = re.compile(r"(?<=[.!?;:])\s+|\n(?=[^\w\n]*\n)")
 _NOT_WORD = re.compile(r"[^a-z0-9]+")
 
 
@@ -65,28 +67,27 @@ def normalise(sentence: str) -> str:
     return _NOT_WORD.sub(" ", sentence.lower()).strip()
 
 
-def recognise(text: str | None, known: Mapping[str, str], opening: re.Pattern) -> list[tuple[int, str]]:
+def pattern_of(known: Iterable[str]) -> re.Pattern:
+    """Finds the longest of the ``known`` normalised sentences at each word start."""
+    longest_first = sorted(known, key=lambda k: (-len(k), k))
+    sentences = "|".join(k.replace(" ", "[^a-z0-9]+") for k in longest_first) or "(?!)"
+    return re.compile(rf"(?<![a-z0-9])(?=({sentences})(?![a-z0-9]))", re.IGNORECASE | re.ASCII)
+
+
+def recognise(text: str | None, known: Mapping[str, str], pattern: re.Pattern) -> list[tuple[int, str]]:
     """(number of the sentence, identifier) of the known sentences in a text, in order.
 
-    A known sentence may run on, or be split by line ends; ``opening`` finds candidates by
-    the first word of any known sentence, so other text is never normalised.
+    Of known sentences within each other, the longest counts.
     """
-    if not text or not opening.search(text):
+    found, end = [], 0
+    for match in pattern.finditer(text or ""):
+        if match.end(1) > end:
+            end = match.end(1)
+            found.append((match.start(), known[normalise(match[1])]))
+    if not found:
         return []
-    found, sentences = [], [normalise(s) for s in _END.split(text)]
-    for i, sentence in enumerate(sentences):
-        for size in range(1, 4):  # a sentence that ends in "v. 2.0", or is wrapped over lines
-            joined = " ".join(sentences[i : i + size]) if size > 1 else sentence
-            name = next((known[k] for k in _prefixes(joined) if k in known), None)
-            if name and sentence:
-                found.append((i, name))
-                break
-    return found
-
-
-def _prefixes(sentence: str) -> list[str]:
-    """The sentence and its beginnings at word ends, longest first."""
-    return [sentence, *(sentence[:i] for i in range(len(sentence) - 1, 0, -1) if sentence[i] == " ")]
+    ends = [match.start() for match in _END.finditer(text)]
+    return [(bisect(ends, at), name) for at, name in found]
 
 
 def apply_rules(found: Sequence[tuple[int, str]], rules: Sequence[tuple[str, Sequence[str]]], gap: int) -> list[str]:
@@ -117,7 +118,7 @@ def apply_rules(found: Sequence[tuple[int, str]], rules: Sequence[tuple[str, Seq
 
 def scan_licences(
     docs: DataFrame,
-    sentences: Mapping[str, str] = SENTENCES,
+    sentences: Mapping[str, str | Sequence[str]] = SENTENCES,
     rules: Sequence[tuple[str, Sequence[str]]] = RULES,
     restricted: Sequence[str] = RESTRICTED,
     gap: int = 5,
@@ -128,15 +129,13 @@ def scan_licences(
     licences their rules show, and whether one of those is ``restricted``. Sentences of a
     rule may lie up to ``gap`` sentences apart. NULL and empty texts have none.
     """
-    known = {normalise(text): name for name, text in sentences.items()}
-    # the first two words of each known sentence, whatever stands between them
-    heads = sorted({r"[^a-z0-9]+".join(k.split()[:2]) for k in known})
+    known = {normalise(text): name for name, texts in sentences.items() for text in ([texts] if isinstance(texts, str) else texts)}
     barred = set(restricted)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        opening = re.compile(r"(?<![a-z0-9])(?:" + "|".join(heads) + ")", re.IGNORECASE) if heads else re.compile(r"(?!)")
+        pattern = pattern_of(known)
         for batch in batches:
-            found = [recognise(text, known, opening) for text in batch["text"]]
+            found = [recognise(text, known, pattern) for text in batch["text"]]
             licences = [apply_rules(names, rules, gap) for names in found]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].astype("Int64"),

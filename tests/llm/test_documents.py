@@ -211,6 +211,36 @@ def test_licences(spark, odd):
     assert licences.scan_licences(odd).count() == odd.count()
 
 
+MIT = """Copyright (c) 2020 A. Author
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY."""
+GPL = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details."""
+
+
+def test_licence_notices_wrapped_as_published(spark):
+    found = licences.scan_licences(spark.createDataFrame([(1, MIT), (2, GPL), (3, GPL.replace("    ", " * "))], "doc_id long, text string"))
+    assert [(r["licences"], r["restricted"]) for r in sorted(found.collect())] == [(["MIT"], False), (["GPL"], True), (["GPL"], True)]
+
+
 def test_pieces_round_trip_and_n_best(odd):
     vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
     assert odd.count() == pieces.encode_texts(odd, vocabulary, 3).where("exact").count()
