@@ -19,38 +19,57 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlake.llm.tables import read
 from spendlake.session import ship_by_value
 
-#: Sentences of common licence notices, by identifier.
+#: Sentences of common licence notices, by identifier; of some, several wordings.
 SENTENCES = {
-    "apache-notice": "Licensed under the Apache License, Version 2.0",
+    "apache-notice": ("under the Apache License, Version 2.0", "under the Apache License 2.0", "under the Apache 2.0 License",
+                      "under Apache 2.0", "under Apache License 2.0", "SPDX-License-Identifier: Apache-2.0"),
     "apache-comply": "You may not use this file except in compliance with the License",
     "apache-copy": "You may obtain a copy of the License at",
     "as-is": "The software is provided \"as is\", without warranty of any kind",
+    "bsd-notice": ("under the BSD License", "under a BSD License", "under the BSD 2-Clause License", "under the BSD 3-Clause License",
+                   "SPDX-License-Identifier: BSD-2-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
     "bsd-redistribution": "Redistribution and use in source and binary forms, with or without modification, are permitted "
                           "provided that the following conditions are met",
-    "cc-by-notice": "Licensed under CC BY 4.0",
-    "cc-by-nc-notice": "Licensed under CC BY-NC 4.0",
-    "cc-by-sa-notice": "Licensed under CC BY-SA 4.0",
-    "gpl3-notice": "This work is licensed under the GNU General Public License, version 3",
-    "gpl-redistribute": "This program is free software: you can redistribute it and/or modify it under the terms of the "
-                        "GNU General Public License",
+    "cc-by-notice": ("under CC BY 4.0", "under a CC BY 4.0", "under the CC BY 4.0", "under a Creative Commons Attribution 4.0",
+                     "under the Creative Commons Attribution 4.0"),
+    "cc-by-nc-notice": ("under CC BY-NC 4.0", "under a CC BY-NC 4.0", "under the CC BY-NC 4.0",
+                        "under a Creative Commons Attribution-NonCommercial 4.0", "under the Creative Commons Attribution-NonCommercial 4.0"),
+    "cc-by-sa-notice": ("under CC BY-SA 4.0", "under a CC BY-SA 4.0", "under the CC BY-SA 4.0",
+                        "under a Creative Commons Attribution-ShareAlike 4.0", "under the Creative Commons Attribution-ShareAlike 4.0"),
+    "gpl3-notice": ("under the GNU General Public License, version 3", "under the GNU General Public License v3.0", "under the GNU GPL v3",
+                    "under the GNU GPLv3", "under the GPL v3", "under the GPLv3", "under GPLv3", "under GPL-3.0",
+                    "SPDX-License-Identifier: GPL-3.0", "SPDX-License-Identifier: GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0-or-later"),
+    "gpl-notice": ("under the GNU General Public License", "under the terms of the GNU General Public License", "under the GNU GPL", "under the GPL"),
+    "gpl-redistribute": ("This program is free software: you can redistribute it and/or modify it under the terms of the "
+                         "GNU General Public License"),
     "gpl-warranty": "This program is distributed in the hope that it will be useful, but without any warranty",
-    "mit-notice": "Released under the MIT License",
+    "mit-notice": ("under the MIT License", "under the terms of the MIT License", "under an MIT License", "under MIT License",
+                   "SPDX-License-Identifier: MIT"),
     "mit-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "mpl-notice": ("subject to the terms of the Mozilla Public License, v. 2.0", "under the Mozilla Public License 2.0",
+                   "under the Mozilla Public License, version 2.0", "SPDX-License-Identifier: MPL-2.0"),
     "reserved": "All rights reserved",
 }
 #: Licences and the sentences that show them, in order; of rules that overlap, the longest holds.
+#: Open licences often follow a copyright line that reserves all rights.
 RULES = (
     ("Apache-2.0", ("apache-notice",)),
     ("Apache-2.0", ("apache-notice", "apache-comply", "apache-copy")),
+    ("Apache-2.0", ("reserved", "apache-notice")),
+    ("BSD", ("bsd-notice",)),
     ("BSD", ("bsd-redistribution",)),
+    ("BSD", ("reserved", "bsd-notice")),
+    ("BSD", ("reserved", "bsd-redistribution")),
     ("CC-BY-4.0", ("cc-by-notice",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
     ("GPL-3.0", ("gpl3-notice",)),
+    ("GPL", ("gpl-notice",)),
     ("GPL", ("gpl-redistribute", "gpl-warranty")),
     ("MIT", ("mit-notice",)),
     ("MIT", ("mit-permission", "as-is")),
+    ("MIT", ("reserved", "mit-notice")),
+    ("MIT", ("reserved", "mit-permission", "as-is")),
     ("MPL-2.0", ("mpl-notice",)),
     ("proprietary", ("reserved",)),
 )

@@ -236,11 +236,24 @@ GPL = """    This program is free software: you can redistribute it and/or modif
     GNU General Public License for more details."""
 
 
+def licences_of(text):
+    known = {licences.normalise(t): name for name, texts in licences.SENTENCES.items() for t in ([texts] if isinstance(texts, str) else texts)}
+    return licences.apply_rules(licences.recognise(text, known, licences.pattern_of(known)), licences.RULES, 5)
+
+
 def test_licence_notices_wrapped_as_published(spark):
     found = licences.scan_licences(spark.createDataFrame([(1, MIT), (2, GPL), (3, GPL.replace("    ", " * "))], "doc_id long, text string"))
     assert [(r["licences"], r["restricted"]) for r in sorted(found.collect())] == [(["MIT"], False), (["GPL"], True), (["GPL"], True)]
 
 
+def test_licence_sentences_within_other_sentences():
+    assert licences_of("This project is licensed under the Apache License, Version 2.0") == ["Apache-2.0"]
+    assert licences_of("Copyright 2020 X, all rights reserved") == ["proprietary"]
+    assert licences_of("It is licensed under the MIT License, see below.") == ["MIT"]
+    assert licences_of("Copyright 2020 X, all rights reserved.\n" + MIT) == ["MIT"]
+    assert licences_of("small rights reserved, under the MIT Licenses") == []
+
+
 def test_pieces_round_trip_and_n_best(odd):
     vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
     assert odd.count() == pieces.encode_texts(odd, vocabulary, 3).where("exact").count()
