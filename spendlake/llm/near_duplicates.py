@@ -25,7 +25,7 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.llm.tables import Steps, read
@@ -105,7 +105,10 @@ def item_of(shingles: np.ndarray) -> int:
 
 
 def describe(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, item, n_shingles, tokens): ``item`` is equal for equal sets and NULL for empty ones."""
+    """(doc_id, code, item, n_shingles, tokens): ``item`` is equal for equal sets and NULL for empty ones.
+
+    ``code`` is a hash of the text, which tells rows of one id apart.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         orders = hash_orders(0)
@@ -117,11 +120,11 @@ def describe(docs: DataFrame, words: int) -> DataFrame:
                 items.append(item_of(shingles) if len(shingles) else None)
                 tokens.append(minwise_tokens(shingles, orders).astype("<u2").tobytes() if len(shingles) else None)
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"].astype("Int64"), "item": pd.array(items, dtype="Int64"),
+                "doc_id": batch["doc_id"].astype("Int64"), "code": batch["code"], "item": pd.array(items, dtype="Int64"),
                 "n_shingles": np.array(sizes, dtype="int64"), "tokens": tokens,
             })
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, item long, n_shingles long, tokens binary")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("code")).mapInPandas(run, "doc_id long, code long, item long, n_shingles long, tokens binary")
 
 
 def describe_again(items: DataFrame, turn: int) -> DataFrame:
@@ -310,17 +313,15 @@ def components(edges: DataFrame, steps: Steps) -> DataFrame:
     return roots if roots is not None else edges.select(F.col("a").alias("item"), F.col("b").alias("root"))
 
 
-def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Group the rows of ``docs`` (doc_id, text) whose shingle sets are similar, directly or by a chain.
+def _grouped(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The described rows, and (item, root, least, row) of their distinct sets.
 
-    Gives (doc_id, n_shingles, component_id, kept) for each row: ``component_id`` is the smallest
-    doc_id of the group and ``kept`` marks that document. Texts without words are in no group
-    and are kept. NULL ids count as the largest; a group of them only has a NULL id and
-    keeps all. Other columns are ignored.
+    ``least`` is the smallest id with that set and ``row`` its smallest (key, code), see :func:`_keyed`.
     """
     steps = Steps(docs.sparkSession, "near-duplicates")
     described = steps.keep(describe(docs, words))
-    items = described.where("item IS NOT NULL").groupBy("item").agg(F.min("doc_id").alias("least"), F.first("tokens").alias("tokens"))
+    items = described.where("item IS NOT NULL").groupBy("item").agg(
+        F.min("doc_id").alias("least"), F.min(F.struct(_key(), "code")).alias("row"), F.first("tokens").alias("tokens"))
     items = steps.keep(items)
     alone = items.select("item", "tokens", F.col("item").alias("root"), F.lit(0.0).alias("missed"))
     pairs, crowded, unsure = candidate_pairs(alone, percent / 100, steps)
@@ -328,7 +329,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("item"))
     involved = involved.unionByName(crowded.select("item")).unionByName(unsure.select("item")).distinct()
-    wanted = involved.join(items.select("item", F.col("least").alias("doc_id")), "item")
+    wanted = involved.join(items.select("item", "row.*"), "item")
     sets = steps.keep(_sets(docs, wanted, words))
     # most links follow from each item's best match; other pairs matter only between groups
     best = pairs.groupBy("b").agg(F.max_by("a", F.struct("alike", "a")).alias("a"))
@@ -349,7 +350,18 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
         apart, crowded, unsure = candidate_pairs(steps.keep(describe_again(again, turn)), percent / 100, steps)
         unsure = steps.keep(unsure)
 
-    rooted = items.select("item", "least").join(groups, "item", "left").withColumn("root", F.coalesce("root", "item"))
+    return described, items.drop("tokens").join(groups, "item", "left").withColumn("root", F.coalesce("root", "item"))
+
+
+def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Group the rows of ``docs`` (doc_id, text) whose shingle sets are similar, directly or by a chain.
+
+    Gives (doc_id, n_shingles, component_id, kept) for each row: ``component_id`` is the smallest
+    doc_id of the group and ``kept`` marks that document. Texts without words are in no group
+    and are kept. NULL ids count as the largest; a group of them only has a NULL id and
+    keeps all. Other columns are ignored.
+    """
+    described, rooted = _grouped(docs, words, percent)
     smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     named = rooted.join(smallest, "root").select("item", "component_id")
     out = described.select("doc_id", "item", "n_shingles").join(named, "item", "left")
@@ -357,18 +369,35 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     return out.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with exactly one row of each group of similar texts, and all texts without words.
+
+    The row with the smallest id stays, NULL being the largest. Rows are told apart by id and text, so
+    ids may repeat or be missing; of rows that are equal in both, any one stays. All columns are kept.
+    """
+    chosen = _grouped(docs, words, percent)[1].groupBy("root").agg(F.min("row").alias("row")).select("row.*")
+    rows = _keyed(docs, F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("whole"))
+    wordless = docs.where(~F.coalesce("text", F.lit("")).rlike(r"[^ \t\n\x0B\f\r]"))
+    return rows.join(chosen, ["key", "code"]).select("whole.*").unionByName(wordless)
+
+
+def _key() -> Column:
+    return F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("key")
+
+
+def _keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """(key, code) and the given columns, one row for each id and text: the id with NULL last, and the text's hash."""
+    return docs.select(_key(), F.xxhash64("text").alias("code"), *columns).dropDuplicates(["key", "code"])
+
+
 def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(item, shingles): full sets of the ``wanted`` items (item, doc_id), read from one document each."""
+    """(item, shingles): full sets of the ``wanted`` items (item, key, code), read from one row each."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(text, words) for text in batch["text"]]
-            # rows of one id may have different texts
-            own = [len(found) > 0 and item_of(found) == item for found, item in zip(sets, batch["item"])]
-            yield pd.DataFrame({"item": batch["item"], "shingles": [found.astype("<u8").tobytes() for found in sets]})[own]
+            yield pd.DataFrame({"item": batch["item"], "shingles": [shingle_set(text, words).astype("<u8").tobytes() for text in batch["text"]]})
 
-    key = F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("key")
-    return docs.select(key, "text").join(wanted.select(key, "item"), "key").mapInPandas(run, "item long, shingles binary")
+    return _keyed(docs, "text").join(wanted, ["key", "code"]).select("item", "text").mapInPandas(run, "item long, shingles binary")
 
 
 def group_document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

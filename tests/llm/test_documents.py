@@ -111,6 +111,13 @@ def test_pairs_are_found_among_documents_that_share_boilerplate(spark):
     assert all(r["component_id"] == r["doc_id"] // 2 * 2 for r in found.collect())
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    other = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, SENTENCE), (1, SENTENCE), (1, other), (2, SENTENCE), (None, other), (None, "a text of its own"), (None, "a text of its own"), (3, " "), (3, None)]
+    left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(1, SENTENCE), (1, other), (None, "a text of its own"), (3, " "), (3, None)], key=str)
+
+
 def test_components_of_long_chains(spark):
     from spendlake.llm.tables import Steps
 
