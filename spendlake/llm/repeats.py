@@ -39,6 +39,8 @@ BLOCK_BYTES = 400_000
 HELD_ENTRIES = 300_000
 #: Rivals of a run in one task from which its suffixes are sorted one by one without asking other tasks.
 MANY_RIVALS = 64
+#: Suffixes in one span, as its size has 16 bits.
+LONGEST_SPAN = 65535
 
 _LAST = (1 << 63) - 1
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -366,11 +368,15 @@ def repeated_suffixes(rows: DataFrame, runs: DataFrame, length: int, n_buckets:
 
 
 def _joined(entries: np.ndarray) -> pd.DataFrame:
-    """Spans of single suffixes, neighbours joined."""
+    """Spans of single suffixes, neighbours joined up to LONGEST_SPAN."""
     entries = entries[np.lexsort((entries["place"], entries["key"]))]
     starts = _group_starts(entries["key"], entries["place"] - np.arange(len(entries)))
-    out = entries[starts]
-    out["size"] = np.minimum(np.diff(np.concatenate([starts, [len(entries)]])), 65535)
+    sizes = np.diff(np.concatenate([starts, [len(entries)]]))
+    parts = -(-sizes // LONGEST_SPAN)
+    out = np.repeat(entries[starts], parts)
+    before = LONGEST_SPAN * (np.arange(len(out)) - np.repeat(np.cumsum(parts) - parts, parts))
+    out["place"] += before
+    out["size"] = np.minimum(np.repeat(sizes, parts) - before, LONGEST_SPAN)
     return _span_rows(out, np.zeros(len(out), dtype=bool))
 
 

@@ -61,6 +61,17 @@ def test_repeats_equal_brute_force(odd, monkeypatch, length, rivals):
     assert got == brute_repeats([(r["doc_id"], r["text"]) for r in odd.collect()], length)
 
 
+def test_long_runs_of_suffixes_are_joined_whole():
+    import numpy as np
+
+    suffixes = np.zeros(140_003, dtype=repeats._ENTRY)
+    suffixes["key"], suffixes["place"] = 5, np.arange(140_003) + 10
+    suffixes["place"][-3:] += 7
+    spans = repeats._joined(suffixes)
+    covered = np.concatenate([np.arange(place, place + size) for place, size in zip(spans["place"], spans["size"])])
+    assert covered.tolist() == suffixes["place"].tolist()
+
+
 def test_cutting_repeats_keeps_columns_and_whole_characters(odd, empty):
     left = {r["doc_id"]: r for r in repeats.cut_repeats(odd.drop("removed")).collect()}
     assert 7 not in left and {1, 2, 3, 8} <= left.keys()
