@@ -41,8 +41,12 @@ HELD_ENTRIES = 300_000
 MANY_RIVALS = 64
 #: Suffixes in one span, as its size has 16 bits.
 LONGEST_SPAN = 65535
+#: Parts in which the texts of one id are numbered.
+SPREAD = 256
 
 _LAST = (1 << 63) - 1
+#: Bits of a place that hold the offset in the text; the others hold the text's number.
+_OFFSET = (1 << 31) - 1
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _PLACE = np.uint64((1 << 28) - 1)
@@ -236,35 +240,39 @@ def _sorted_buckets(entries: DataFrame, judge) -> DataFrame:
     return entries.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(run, _SPANS)
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """(key, nth, text) and the other columns as other_0, other_1 and so on.
+def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(key, code, nth, text) and the other columns as other_0, other_1 and so on; and the distinct (key, code, nth).
 
-    ``key`` is the id with NULL last; ``nth`` tells rows of one id apart.
+    ``key`` is the id with NULL last and ``code`` a hash of the text. ``nth`` numbers the texts of one id,
+    in parts, as any number of rows may share an id or have none. Rows equal in both repeat the same
+    passages, so they share a number.
     """
     others = [F.col(f"`{name}`").alias(f"other_{i}") for i, name in enumerate(_others(docs))]
-    rows = docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("key"), "text", *others)
-    order = Window.partitionBy("key").orderBy(F.xxhash64("text"))
-    return rows.withColumn("nth", F.row_number().over(order) - 1)
+    rows = docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("key"), F.xxhash64("text").alias("code"), "text", *others)
+    part = F.pmod("code", F.lit(SPREAD))
+    order = Window.partitionBy("key", part).orderBy("code")
+    numbers = rows.select("key", "code").distinct().withColumn("nth", (F.row_number().over(order).cast("long") - 1) * SPREAD + part)
+    return rows.join(numbers, ["key", "code"]), numbers
 
 
 def _others(docs: DataFrame) -> list[str]:
     return [name for name in docs.columns if name not in ("doc_id", "text")]
 
 
-def _by_document(spans: DataFrame) -> DataFrame:
-    """Spans of each document in one array of numbers: place, size and whether it is open."""
-    packed = (F.col("place") * 65536 + F.col("size")) * 2 + F.col("open").cast("long")
-    return spans.select("key", packed.alias("span")).groupBy("key").agg(F.collect_list("span").alias("spans"))
+def _by_text(spans: DataFrame, numbers: DataFrame) -> DataFrame:
+    """(key, code, spans): the spans of each text in one array of numbers: offset, size and whether it is open."""
+    packed = (F.col("place").bitwiseAND(_OFFSET) * 65536 + F.col("size")) * 2 + F.col("open").cast("long")
+    spans = spans.select("key", F.shiftright("place", 31).alias("nth"), packed.alias("span"))
+    # equal rows have the same spans, which count once
+    return spans.groupBy("key", "nth").agg(F.collect_set("span").alias("spans")).join(numbers, ["key", "nth"]).select("key", "code", "spans")
 
 
-def _spans_of(packed, nth: int) -> np.ndarray:
-    """(offset, size, open) of the spans that belong to the ``nth`` row of an id."""
+def _spans_of(packed) -> np.ndarray:
+    """(offset, size, open) of each span."""
     if packed is None or not len(packed):
         return np.zeros((0, 3), dtype=np.int64)
     packed = np.asarray(packed, dtype=np.int64)
-    place = packed >> 17
-    mine = (place >> 31) == nth
-    return np.column_stack([place[mine] & 0x7FFFFFFF, (packed[mine] >> 1) & 0xFFFF, packed[mine] & 1])
+    return np.column_stack([packed >> 17, (packed >> 1) & 0xFFFF, packed & 1])
 
 
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
@@ -327,7 +335,7 @@ def repeated_suffixes(rows: DataFrame, runs: DataFrame, length: int, n_buckets:
         held, n_held = [], 0
         for batch in batches:
             for key, nth, text, spans in zip(batch["key"], batch["nth"], batch["text"], batch["spans"]):
-                spans = _spans_of(spans, nth)
+                spans = _spans_of(spans)
                 spans = spans[spans[:, 2] == 1]
                 if not len(spans):
                     continue
@@ -363,7 +371,7 @@ def repeated_suffixes(rows: DataFrame, runs: DataFrame, length: int, n_buckets:
         return _joined(found)
 
     held = runs.where(F.exists("spans", lambda s: s % 2 == 1))
-    both = rows.join(held, "key")
+    both = rows.join(held, ["key", "code"])
     return _sorted_buckets(both.mapInPandas(suffixes, "bucket long, entries binary"), judge)
 
 
@@ -381,11 +389,11 @@ def _joined(entries: np.ndarray) -> pd.DataFrame:
 
 
 @F.pandas_udf(ArrayType(LongType()))
-def covered_ranges(nth: pd.Series, spans: pd.Series, more: pd.Series, length: pd.Series) -> pd.Series:
+def covered_ranges(spans: pd.Series, more: pd.Series, length: pd.Series) -> pd.Series:
     """Starts and ends of the maximal ranges that the found strings cover, in turn."""
     removed = []
-    for row, first, second, size in zip(nth, spans, more, length):
-        found = np.concatenate([_spans_of(first, row), _spans_of(second, row)])
+    for first, second, size in zip(spans, more, length):
+        found = np.concatenate([_spans_of(first), _spans_of(second)])
         found = found[found[:, 2] == 0]
         if not len(found):
             removed.append([])
@@ -411,11 +419,11 @@ def mark_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         raise ValueError(f"length must lie between {2 * WINDOW} and 4096 bytes")
     docs = docs.drop("removed")
     n_buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = _numbered(docs)
-    runs = _by_document(repeated_spans(rows, length, n_buckets))
-    single = _by_document(repeated_suffixes(rows, runs, length, n_buckets)).withColumnRenamed("spans", "more")
-    found = rows.join(runs, "key", "left").join(single, "key", "left")
-    found = found.withColumn("removed", covered_ranges("nth", "spans", "more", F.lit(length)))
+    rows, numbers = _numbered(docs)
+    runs = _by_text(repeated_spans(rows, length, n_buckets), numbers)
+    single = _by_text(repeated_suffixes(rows, runs, length, n_buckets), numbers).withColumnRenamed("spans", "more")
+    found = rows.join(runs, ["key", "code"], "left").join(single, ["key", "code"], "left")
+    found = found.withColumn("removed", covered_ranges("spans", "more", F.lit(length)))
     names = {name: F.col(f"other_{i}").alias(name) for i, name in enumerate(_others(docs))}
     names |= {"doc_id": F.nullif("key", F.lit(_LAST)).alias("doc_id"), "text": F.col("text")}
     return found.select(*(names[name] for name in docs.columns), "removed")

@@ -72,6 +72,13 @@ def test_long_runs_of_suffixes_are_joined_whole():
     assert covered.tolist() == suffixes["place"].tolist()
 
 
+def test_repeats_in_many_rows_without_an_id(spark):
+    ids = F.when(F.col("id") == 0, 1).cast("long").alias("doc_id")
+    docs = spark.range(40_000).select(ids, F.concat(F.lit(SENTENCE), F.lit("|"), F.col("id").cast("string")).alias("text"))
+    found = repeats.mark_repeats(docs).groupBy("doc_id", "removed").count().collect()
+    assert sorted((r["doc_id"] or 0, r["removed"], r["count"]) for r in found) == [(0, [0, len(SENTENCE) + 1], 39_999), (1, [], 1)]
+
+
 def test_cutting_repeats_keeps_columns_and_whole_characters(odd, empty):
     left = {r["doc_id"]: r for r in repeats.cut_repeats(odd.drop("removed")).collect()}
     assert 7 not in left and {1, 2, 3, 8} <= left.keys()
