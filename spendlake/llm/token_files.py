@@ -43,7 +43,10 @@ BLOCK_CHARS, BLOCK_IDS, REMEMBERED = 2_000_000, 2_000_000, 500_000
 _MAGIC = b"IDSFILE1"
 _TRAILER = "<8sBQQQqQQ"
 _SPACE = re.compile("[ \t\n\v\f\r]")
-_PLAIN = re.compile("([A-Za-z]+)([.,;:!?]*)")
+#: Signs behind a letter or digit have ids of their own. Left out are those that may end a contraction or special token.
+_CLOSED = re.compile(r"(.*[^\W_])([!-&(-/:-=?@\[-`{}~]+)", re.DOTALL)
+#: Letters below this one are a single character each in composed text.
+_COMPOSED = "\u0250"
 _FILES = "part int, number int, name string, documents long, ids long"
 _WRITTEN = pa.schema([("part", pa.int32()), ("number", pa.int32()), ("name", pa.string()), ("documents", pa.int64()), ("ids", pa.int64())])
 #: Subfolder with the table of files.
@@ -54,26 +57,28 @@ class Encoder:
     """Encodes texts with a tokenizer, given as JSON, and remembers the words it has seen."""
 
     def __init__(self, tokenizer: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, tuple[int, ...]] = {}
-        if self._whole("Some Words,\n of  text.") != [i for word in ("some", "words", ",", "of", "text", ".") for i in self.ids_of(word)]:
+        if self._whole("Some Wörds,\n of  text.") != [i for word in ("some", "wörds", ",", "of", "text", ".") for i in self.ids_of(word)]:
             raise ValueError("the tokenizer must drop white space and letter case")
 
+    def _coded(self, word: str) -> str:
+        return word if word.isascii() else self.letters.pre_tokenize_str(word)[0][0]
+
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def ids_of(self, word: str) -> tuple[int, ...]:
         found = self.known.get(word)
         if found is None:
-            plain = _PLAIN.fullmatch(word)
-            if plain and plain[2]:
-                found = self.ids_of(plain[1]) + self.ids_of(plain[2])
-            elif plain and not word.islower():
-                found = self.ids_of(word.lower())
-            elif plain:
-                found = tuple([token.id for token in self.tokenizer.model.tokenize(word)])
+            if word.isalpha() and max(word) < _COMPOSED:
+                low = word.lower()
+                found = self.ids_of(low) if low != word else tuple([token.id for token in self.tokenizer.model.tokenize(self._coded(word))])
+            elif closed := _CLOSED.fullmatch(word):
+                found = self.ids_of(closed[1]) + self.ids_of(closed[2])
             else:
                 found = tuple(self._whole(word))
             self.known[word] = found
