@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,8 @@ class DailyRun:
     published: DataFrame
     checks: DataFrame | None = None
     null_event_ids: int | None = None
+    counts: dict[str, files.DayCounts] = field(default_factory=dict)
+    """Rows written to each layer for each day, counted by the writes."""
 
     @property
     def passed(self) -> bool:
@@ -99,8 +101,10 @@ def normalized_buckets(spark: SparkSession, root: str) -> int:
     return int(text)
 
 
-def write_normalized(raw: DataFrame, root: str, buckets: int | None = None) -> int:
-    """Stage one: keep the latest version per id and write it; return raw rows with a NULL id.
+def write_normalized(raw: DataFrame, root: str, buckets: int | None = None) -> tuple[int, files.DayCounts]:
+    """Stage one: keep the latest version per id and write it.
+
+    Returns the number of raw rows with a NULL id and the rows written for each day.
 
     The layer is partitioned by usage day and by a hash bucket of the event id,
     so a later merge rewrites only the (day, bucket) folders its ids touch.
@@ -110,22 +114,22 @@ def write_normalized(raw: DataFrame, root: str, buckets: int | None = None) -> i
     obs = Observation("raw_billing")
     observed = raw.observe(obs, F.count_if(F.col("event_id").isNull()).alias("null_event_ids"))
     latest = versions.latest_versions(observed).withColumn(BUCKET, id_bucket(buckets))
-    files.partitioned_write(latest, f"{root}/{NORMALIZED}", [files.DAY, BUCKET])
+    counts = files.partitioned_write(latest, f"{root}/{NORMALIZED}", [files.DAY, BUCKET])
     files.write_small_text(spark, f"{root}/{NORMALIZED}/{LAYOUT_FILE}", str(buckets))
     null_ids = int(obs.get["null_event_ids"])
     log.info("normalized events written to %s; raw rows with NULL event_id: %d", root, null_ids)
-    return null_ids
+    return null_ids, counts
 
 
-def write_fact(normalized: DataFrame, root: str) -> None:
+def write_fact(normalized: DataFrame, root: str) -> files.DayCounts:
     """Stage two: sum normalized events to the account-service-day fact and write it."""
-    files.partitioned_write(aggregate.service_day_cost(normalized), f"{root}/{FACT}")
+    return files.partitioned_write(aggregate.service_day_cost(normalized), f"{root}/{FACT}")
 
 
-def write_published(fact: DataFrame, root: str, published_at: dt.datetime | None) -> None:
+def write_published(fact: DataFrame, root: str, published_at: dt.datetime | None) -> files.DayCounts:
     """Stage three: roll the fact up to account-day, stamp it and write it."""
     published = aggregate.publish_stamp(aggregate.account_day_cost(fact), published_at)
-    files.partitioned_write(published, f"{root}/{PUBLISHED}")
+    return files.partitioned_write(published, f"{root}/{PUBLISHED}")
 
 
 def build_layers(
@@ -137,13 +141,14 @@ def build_layers(
 ) -> DailyRun:
     """Write all three layers under ``root`` and run the published-table checks."""
     published_at = published_at or dt.datetime.now(dt.timezone.utc)
-    null_ids = write_normalized(raw, root)
+    counts = {}
+    null_ids, counts["normalized"] = write_normalized(raw, root)
     # Each layer is listed once and that DataFrame is reused: a listing of many
     # day folders is itself a Spark job.
     normalized = read_normalized(spark, root)
-    write_fact(normalized, root)
+    counts["service_day"] = write_fact(normalized, root)
     fact = read_fact(spark, root)
-    write_published(fact, root, published_at)
+    counts["account_day"] = write_published(fact, root, published_at)
     published = read_published(spark, root)
     checks = quality.published_checks(published) if check else None
     return DailyRun(
@@ -153,6 +158,7 @@ def build_layers(
         published=published,
         checks=checks,
         null_event_ids=null_ids,
+        counts=counts,
     )
 
 

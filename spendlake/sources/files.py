@@ -9,13 +9,36 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections import Counter
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DAY = "usage_date"
+MOST_DAYS = 20_000
+"""Distinct days that one write counts exactly."""
+
+_EPOCH, _NO_DAY = dt.date(1970, 1, 1), -10_000_000
+
+DayCounts = dict[dt.date | None, int]
+"""Rows for each day; rows without a day have the key None."""
+
+
+def count_days(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df``, observed so that whatever consumes it also counts its rows for each day (see ``counted_days``)."""
+    seen = Observation(f"days_{uuid.uuid4().hex}")
+    day = F.coalesce(F.unix_date(DAY), F.lit(_NO_DAY))
+    return df.observe(seen, F.call_function("histogram_numeric", day, F.lit(MOST_DAYS)).alias("days")), seen
+
+
+def counted_days(seen: Observation) -> DayCounts:
+    """The rows for each day that an observed write had."""
+    counts: Counter = Counter()
+    for part in seen.get.get("days") or []:
+        counts[None if part["x"] == _NO_DAY else _EPOCH + dt.timedelta(days=int(part["x"]))] += int(part["y"])
+    return dict(counts)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -37,6 +60,23 @@ def write_small_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def rename(spark: SparkSession, path: str, target: str) -> bool:
+    """Move a file to a name that is free; False if it is taken."""
+    jvm = spark.sparkContext._jvm
+    source, goal = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(target)
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return not fs.exists(goal) and fs.rename(source, goal)
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
+
+
 def read_small_text(spark: SparkSession, path: str) -> str | None:
     """Read metadata written by ``write_small_text``; None when the file is missing."""
     if not path_exists(spark, path):
@@ -74,21 +114,26 @@ def parquet_scan(
     return df
 
 
-def parquet_overwrite(df: DataFrame, path: str) -> None:
-    """Replace a whole unpartitioned dataset."""
+def parquet_overwrite(df: DataFrame, path: str) -> DataFrame:
+    """Replace a whole unpartitioned dataset and read it back."""
     df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
+def partitioned_write(df: DataFrame, path: str, by: str | list[str] = DAY) -> DayCounts:
+    """Replace the whole dataset, with one folder per value of ``by`` (a column or columns).
 
-def partitioned_write(df: DataFrame, path: str, by: str | list[str] = DAY) -> None:
-    """Replace the whole dataset, with one folder per value of ``by`` (a column or columns)."""
+    Returns the rows written for each day, counted by the write itself.
+    """
     cols = [by] if isinstance(by, str) else list(by)
+    counted, seen = count_days(df.hint("rebalance", *cols))
     (
-        df.hint("rebalance", *cols)
-        .write.mode("overwrite")
+        counted.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*cols)
         .parquet(path)
     )
+    return counted_days(seen)
 
 
 def _literal(value) -> str:
@@ -105,8 +150,8 @@ def overwrite_partitions(
     parts: Iterable[tuple],
     columns: list[str],
     by: list[str],
-) -> None:
-    """Replace only the given partition folders of a dataset with the rows of ``df``.
+) -> DayCounts:
+    """Replace only the given partition folders of a dataset with the rows of ``df``; returns the rows written for each day.
 
     ``parts`` are tuples of values of the ``by`` columns. Partitions present in
     ``df`` are replaced with dynamic partition overwrite; every other folder
@@ -117,18 +162,19 @@ def overwrite_partitions(
     """
     spark = df.sparkSession
     parts = [tuple(p) for p in parts]
+    rows = df.select(*columns).hint("rebalance", *by)
+    counted, seen = count_days(rows) if DAY in columns else (rows, None)
     (
-        df.select(*columns)
-        .hint("rebalance", *by)
-        .write.mode("overwrite")
+        counted.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
         .parquet(path)
     )
-    written = {tuple(r) for r in df.select(*by).distinct().collect()}
+    counts = counted_days(seen) if seen else {}
+    written = {(day,) for day in counts} if by == [DAY] else {tuple(r) for r in df.select(*by).distinct().collect()}
     emptied = [p for p in parts if p not in written]
     if not emptied:
-        return
+        return counts
     schema = df.select(*columns).schema
     table = f"spendlake_layer_{uuid.uuid4().hex[:12]}"
     cols_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -147,6 +193,7 @@ def overwrite_partitions(
             spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {data_cols} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
+    return counts
 
 
 def overwrite_days(
@@ -155,9 +202,9 @@ def overwrite_days(
     days: Iterable[dt.date | None],
     columns: list[str],
     by: str = DAY,
-) -> None:
+) -> DayCounts:
     """Replace only the given day folders of a day-partitioned layer (see ``overwrite_partitions``)."""
-    overwrite_partitions(df, path, [(d,) for d in days], columns, [by])
+    return overwrite_partitions(df, path, [(d,) for d in days], columns, [by])
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -39,6 +39,16 @@ def test_damaged_csv_lines_are_bad(spark):
     assert [r["kind"] for r in csv_lines.classify_lines(df).orderBy("line_no").collect()] == list(lines.values())
 
 
+def test_lines_with_many_quotes_are_classified(spark):
+    plain = ["e1", "2025-01-01", "A", "S3", "1", "2025-01-02"]
+    lines = {"\"" * 100_000: "bad", "\"" * 100_001: "bad", ",".join([*plain[:3], '"' + '""' * 50_000 + '"', *plain[4:]]): "good",
+             ",".join([*plain[:3], '"a, \u0001b ""b"", c"', *plain[4:]]): "good"}
+    df = spark.createDataFrame([("f", i, v) for i, v in enumerate(lines)], "file_name string, line_no long, line string")
+    got = csv_lines.classify_lines(df).orderBy("line_no").collect()
+    assert [r["kind"] for r in got] == list(lines.values())
+    assert got[2]["service_name"] == '"' * 50_000 and got[3]["service_name"] == 'a, \u0001b "b", c'
+
+
 def test_gate_removes_days_that_lost_their_rows(spark, out_dir):
     path, as_of = f"{out_dir}/published", dt.date(2025, 6, 1)
     rows = lambda day: spark.createDataFrame([("a", day, 1)], "account_id string, usage_date date, total_cost_usd int").withColumn(
