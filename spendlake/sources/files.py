@@ -144,6 +144,11 @@ def _literal(value) -> str:
     return str(int(value))
 
 
+def _folder(by: list[str], part: tuple) -> str:
+    """Where Spark keeps a partition."""
+    return "/".join(f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}" for column, value in zip(by, part))
+
+
 def overwrite_partitions(
     df: DataFrame,
     path: str,
@@ -155,7 +160,7 @@ def overwrite_partitions(
 
     ``parts`` are tuples of values of the ``by`` columns. Partitions present in
     ``df`` are replaced with dynamic partition overwrite; every other folder
-    stays untouched. Listed partitions with no row in ``df`` are emptied by a
+    stays untouched. Stored partitions among the listed ones with no row in ``df`` are emptied by a
     static partition overwrite with no rows, which makes Spark drop the
     folder; an emptied partition would otherwise keep stale rows. ``df`` must
     not be a lazy plan over ``path`` itself: stage it first.
@@ -172,7 +177,7 @@ def overwrite_partitions(
     )
     counts = counted_days(seen) if seen else {}
     written = {(day,) for day in counts} if by == [DAY] else {tuple(r) for r in df.select(*by).distinct().collect()}
-    emptied = [p for p in parts if p not in written]
+    emptied = [p for p in parts if p not in written and path_exists(spark, f"{path}/{_folder(by, p)}")]
     if not emptied:
         return counts
     schema = df.select(*columns).schema
