@@ -1,4 +1,4 @@
-"""The end state of replaying the daily gated publish over a whole period, in one pass.
+"""What replaying the daily gated publish over a whole period gives, in one pass.
 
 Replaying means: for each run date A in order, build the account-day table from
 rows ingested before A, and for every day D < A either replace D's published
@@ -26,10 +26,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlake.schemas import MONEY_SUM
+from spendlake.session import materialize
 from spendlake.sources import tables
 
 FIRST_RUN = dt.date(2025, 1, 2)
@@ -58,43 +59,80 @@ def current_versions(raw: DataFrame, first_run: dt.date, last_run: dt.date) -> D
     return spans.filter(F.col("start") < F.col("stop"))
 
 
+def _sweep(intervals: DataFrame, keys: list[str], values: dict[str, Column], end: Column) -> DataFrame:
+    """Running totals of what is live, per key: (keys, run, until, values) for each stretch between two changes.
+
+    ``values`` are the amounts that each interval [start, stop) adds while it lasts.
+    """
+    changes = intervals.select(*keys, F.explode(F.array(
+        F.struct(F.col("start").alias("run"), *(v.alias(n) for n, v in values.items())),
+        F.struct(F.col("stop").alias("run"), *((-v).alias(n) for n, v in values.items())))).alias("e")).select(*keys, "e.*")
+    points = changes.groupBy(*keys, "run").agg(*(F.sum(n).alias(n) for n in values))
+    order = Window.partitionBy(*keys).orderBy("run")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    return points.select(*keys, "run", F.coalesce(F.lead("run").over(order), end).alias("until"),
+                         *(F.sum(n).over(so_far).alias(n) for n in values)).filter(F.col("run") < F.col("until"))
+
+
+def account_stretches(spans: DataFrame, last_run: dt.date) -> DataFrame:
+    """What each run would publish: (usage_date, account_id, run, until, total), constant over runs [run, until)."""
+    cost = F.coalesce("cost_usd", F.lit(0))
+    amounts = {"total": cost, "rows": F.lit(1), "costs": F.col("cost_usd").isNotNull().cast("int")}
+    live = _sweep(spans, ["usage_date", "account_id"], amounts, F.unix_date(F.lit(last_run)) + 1).filter("rows > 0")
+    return live.select("usage_date", "account_id", "run", "until", F.when(F.col("costs") > 0, F.col("total")).cast(MONEY_SUM).alias("total"))
+
+
+def day_stretches(accounts: DataFrame, last_run: dt.date) -> DataFrame:
+    """How the checks of each day go: (usage_date, run, until, failing, present), constant over runs [run, until).
+
+    ``failing`` counts the accounts that make the day fail, ``present`` all that have rows.
+    """
+    fails = F.col("account_id").isNull() | F.coalesce(F.col("total") < 0, F.lit(False))
+    intervals = accounts.select("usage_date", F.col("run").alias("start"), F.col("until").alias("stop"), fails.cast("int").alias("fails"))
+    return _sweep(intervals, ["usage_date"], {"failing": F.col("fails"), "present": F.lit(1)}, F.unix_date(F.lit(last_run)) + 1)
+
+
 def last_passing_run(spans: DataFrame, last_run: dt.date) -> DataFrame:
     """Per usage day, the last run (day number) in which the day passed its checks."""
-    end = F.unix_date(F.lit(last_run)) + 1
-    deltas = spans.select(
-        "usage_date", "account_id",
-        F.explode(F.array(
-            F.struct(F.col("start").alias("run"), F.coalesce("cost_usd", F.lit(0)).alias("d_cost"), F.lit(1).alias("d_n")),
-            F.struct(F.col("stop").alias("run"), (-F.coalesce("cost_usd", F.lit(0))).alias("d_cost"), F.lit(-1).alias("d_n")),
-        )).alias("e"),
-    ).select("usage_date", "account_id", "e.*")
-    points = deltas.groupBy("usage_date", "account_id", "run").agg(
-        F.sum("d_cost").alias("d_cost"), F.sum("d_n").alias("d_n"))
-    per_account = Window.partitionBy("usage_date", "account_id").orderBy("run")
-    running = points.select(
-        "usage_date", "account_id", "run",
-        F.sum("d_cost").over(per_account.rowsBetween(Window.unboundedPreceding, 0)).alias("total"),
-        F.sum("d_n").over(per_account.rowsBetween(Window.unboundedPreceding, 0)).alias("rows"),
-        F.coalesce(F.lead("run").over(per_account), end).alias("until"),
-    )
-    failing = running.filter(
-        (F.col("rows") > 0) & (F.col("account_id").isNull() | (F.col("total") < 0)) & (F.col("run") < F.col("until")))
-    cover = failing.select("usage_date", F.explode(F.array(
-        F.struct(F.col("run").alias("run"), F.lit(1).alias("d")),
-        F.struct(F.col("until").alias("run"), F.lit(-1).alias("d")))).alias("e")).select("usage_date", "e.*")
-    first_due = spans.groupBy("usage_date").agg(F.min("start").alias("run")).withColumn("d", F.lit(0))
-    sentinels = first_due.select("usage_date", "run", "d")
-    marks = cover.unionByName(sentinels).groupBy("usage_date", "run").agg(F.sum("d").alias("d"))
-    per_day = Window.partitionBy("usage_date").orderBy("run")
-    stretches = marks.select(
-        "usage_date", "run",
-        F.sum("d").over(per_day.rowsBetween(Window.unboundedPreceding, 0)).alias("failing"),
-        F.coalesce(F.lead("run").over(per_day), end).alias("until"),
-    )
-    passing = stretches.filter((F.col("failing") == 0) & (F.col("run") < end) & (F.col("run") < F.col("until")))
+    passing = day_stretches(account_stretches(spans, last_run), last_run).filter("failing = 0")
     return passing.groupBy("usage_date").agg((F.max("until") - 1).alias("last_run"))
 
 
+def published_history(raw: DataFrame, first_run: dt.date = FIRST_RUN, last_run: dt.date = LAST_RUN) -> DataFrame:
+    """Every version of each published account-day, with the runs from which and until which it stood.
+
+    While a day passes, its rows are those of the run. When it fails, those of the last passing run stand until
+    the next one. Versions that follow each other without a gap and have the same total are one.
+    """
+    accounts = materialize(account_stretches(current_versions(raw, first_run, last_run), last_run))
+    end = F.unix_date(F.lit(last_run)) + 1
+    passing = day_stretches(accounts, last_run).filter("failing = 0").select("usage_date", F.struct("run", "until").alias("s"))
+    passing = passing.groupBy("usage_date").agg(F.array_sort(F.collect_list("s")).alias("passing"))
+    # one row for each day of the calendar, with at most one stretch for each run
+    on_day = accounts.join(F.broadcast(passing), "usage_date")
+    stood = on_day.select("usage_date", "account_id", "total", "run", "until", "passing", F.posexplode("passing").alias("i", "s"))
+    stood = stood.filter((F.col("run") < F.col("s.until")) & (F.col("until") > F.col("s.run")))
+    following = F.coalesce(F.try_element_at("passing", F.col("i") + 2)["run"], end)
+    stood = stood.select("usage_date", "account_id", "total", F.greatest("run", "s.run").alias("start"),
+                         F.when(F.col("until") >= F.col("s.until"), following).otherwise(F.col("until")).alias("stop"))
+    order = Window.partitionBy("usage_date", "account_id").orderBy("start")
+    same = (F.lag("stop").over(order) == F.col("start")) & F.lag("total").over(order).eqNullSafe(F.col("total"))
+    series = stood.withColumn("new", F.when(same, 0).otherwise(1)).withColumn("series", F.sum("new").over(order))
+    joined = series.groupBy("account_id", "usage_date", "series").agg(
+        F.min("start").alias("start"), F.max("stop").alias("stop"), F.first("total").alias("total_cost_usd"))
+    return joined.select("account_id", "usage_date", F.date_from_unix_date("start").alias("valid_from"),
+                         F.when(F.col("stop") < end, F.date_from_unix_date("stop")).alias("valid_to"), "total_cost_usd")
+
+
+def publish_freshness(raw: DataFrame, first_run: dt.date = FIRST_RUN, last_run: dt.date = LAST_RUN) -> DataFrame:
+    """Per usage day, the run that first published it and the number of runs that withheld it."""
+    days = day_stretches(account_stretches(current_versions(raw, first_run, last_run), last_run), last_run).filter("present > 0")
+    published = F.min(F.when(F.col("failing") == 0, F.col("run")))
+    withheld = F.sum(F.when(F.col("failing") > 0, F.col("until") - F.col("run")).otherwise(0))
+    return days.groupBy("usage_date").agg(F.date_from_unix_date(published).alias("first_published"),
+                                          withheld.cast("long").alias("runs_withheld"))
+
+
 def replay_gated_publish(raw: DataFrame, first_run: dt.date = FIRST_RUN, last_run: dt.date = LAST_RUN) -> DataFrame:
     """The published rows after replaying the daily gated publish from ``first_run`` to ``last_run``."""
     spans = current_versions(raw, first_run, last_run)
@@ -111,3 +149,13 @@ def daily_publish_replay(spark: SparkSession, tables_dir: str, first_run: dt.dat
     """Published rows after a daily gated publish from ``first_run`` to ``last_run``, each run seeing
     only rows ingested before its date; ``last_as_of`` is the run that last replaced the day."""
     return replay_gated_publish(tables.billing_events(spark, tables_dir), first_run, last_run)
+
+
+def published_cost_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every published version of each account-day and when it stood, for audits of what was reported on a past date."""
+    return published_history(tables.billing_events(spark, tables_dir))
+
+
+def publish_freshness_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each usage day was first published, and how often its publication was withheld."""
+    return publish_freshness(tables.billing_events(spark, tables_dir))

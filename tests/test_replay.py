@@ -1,6 +1,8 @@
 import datetime as dt
 import decimal
+import functools
 
+import duckdb
 import pytest
 
 from spendlake import schemas
@@ -12,34 +14,61 @@ D = dt.date
 M = decimal.Decimal
 
 
-def run_by_run(tables_dir, first, last):
-    """Replay the gated publish one run at a time with DuckDB (the loop the job avoids)."""
-    import duckdb
+@functools.cache
+def every_run(tables_dir, first, last):
+    """Replay the gated publish one run at a time with DuckDB (the loop the jobs avoid).
 
+    Gives, for each run, (run, published rows per day with the run that set them, failing days, days with rows).
+    """
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    published = {}
-    day = first
+    published, runs, day = {}, [], first
     while day <= last:
         sql = ACCOUNT_DAY_COST_SQL.replace(
             "FROM billing_events)", f"FROM billing_events WHERE ingestion_date < DATE '{day.isoformat()}')")
-        rows = con.execute(sql).fetchall()
         by_day = {}
-        for account, usage, total in rows:
+        for account, usage, total in con.execute(sql).fetchall():
             if usage is not None and usage < day:
                 by_day.setdefault(usage, []).append((account, total))
-        for d in {d for d in published} | set(by_day):
-            if d >= day:
-                continue
-            rows_d = by_day.get(d, [])
-            if any(a is None or (t is not None and t < 0) for a, t in rows_d):
-                continue
-            published[d] = (day, rows_d)
+        failing = {d for d, rows in by_day.items() if any(a is None or (t is not None and t < 0) for a, t in rows)}
+        published |= {d: (day, by_day.get(d, [])) for d in (set(published) | set(by_day)) - failing}
+        runs.append((day, dict(published), failing, set(by_day)))
         day += dt.timedelta(days=1)
+    return runs
+
+
+def run_by_run(tables_dir, first, last):
+    published = every_run(tables_dir, first, last)[-1][1]
     return {(a, d, None if t is None else float(t), run) for d, (run, rs) in published.items() for a, t in rs}
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_history_equals_run_by_run(spark, data_root, folder):
+    want, open_rows = [], {}
+    for run, published, _, _ in every_run(f"{data_root}/{folder}", replay.FIRST_RUN, replay.LAST_RUN):
+        now = {(a, d): t for d, (_, rows) in published.items() for a, t in rows}
+        for key in [k for k, (_, total) in open_rows.items() if k not in now or now[k] != total]:
+            since, total = open_rows.pop(key)
+            want.append((*key, since, run, total))
+        open_rows |= {key: (run, total) for key, total in now.items() if key not in open_rows}
+    want += [(*key, since, None, total) for key, (since, total) in open_rows.items()]
+    got = [tuple(r) for r in replay.published_cost_history(spark, f"{data_root}/{folder}").collect()]
+    assert sorted(map(repr, got)) == sorted(map(repr, want))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_freshness_equals_run_by_run(spark, data_root, folder):
+    first, withheld = {}, {}
+    for run, _, failing, present in every_run(f"{data_root}/{folder}", replay.FIRST_RUN, replay.LAST_RUN):
+        for d in present:
+            withheld[d] = withheld.get(d, 0) + (d in failing)
+            if d not in failing:
+                first.setdefault(d, run)
+    got = {r.usage_date: (r.first_published, r.runs_withheld) for r in replay.publish_freshness_by_day(spark, f"{data_root}/{folder}").collect()}
+    assert got == {d: (first.get(d), n) for d, n in withheld.items()}
+
+
 def as_set(df):
     return {(r.account_id, r.usage_date, None if r.total_cost_usd is None else float(r.total_cost_usd), r.last_as_of)
             for r in df.collect()}
