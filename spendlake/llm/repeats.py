@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 
@@ -37,6 +37,8 @@ WINDOW = 8
 #: Text bytes hashed at once, and entries held before they are sent: they bound a task's memory.
 BLOCK_BYTES = 400_000
 HELD_ENTRIES = 300_000
+#: Text bytes whose suffixes share a bucket, about; a task sorts one bucket at a time.
+BUCKET_BYTES = 16_000_000
 #: Rivals of a run in one task from which its suffixes are sorted one by one without asking other tasks.
 MANY_RIVALS = 64
 #: Suffixes in one span, as its size has 16 bits.
@@ -72,9 +74,11 @@ def gram_hashes(codes: np.ndarray, *lengths: int) -> list[np.ndarray]:
         level, span = _mixed(level[:-span] * _STEP + level[span:]), 2 * span
 
 
-def sampled_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+def sampled_runs(texts: list[bytes], length: int, own: slice = slice(None)) -> tuple[np.ndarray, ...]:
     """Runs of suffixes that share a sampled window: text number, offset, size, window, hashes.
 
+    With ``own``, only the suffixes of a single text that start there are looked at.
+
     The window is given by its distance from the run's start. The first hash is that of the window. The second joins those of all the run's bytes (32
     bits), of the window with the bytes before it, and of the window with the bytes after it
     (16 bits each). Different runs can only share a string if one of these sides agrees, as
@@ -97,6 +101,9 @@ def sampled_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     starts = np.concatenate([[0], np.cumsum(sizes)])
     owner = np.repeat(np.arange(len(texts)), sizes)[: len(whole)]
     fits = np.flatnonzero(np.arange(len(whole)) + length <= starts[owner + 1])
+    if len(texts) == 1:
+        first, last, _ = own.indices(sizes[0])
+        fits = fits[(fits >= first) & (fits < last)]
     if not len(fits):
         return empty, empty, empty, empty, empty.astype(np.uint64), empty.astype(np.uint64)
     sample, owner = (lowest[fits] & _PLACE).astype(np.int64), owner[fits]
@@ -288,21 +295,32 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.nd
                 first, texts, size = i, [], 0
 
 
+def _runs(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The sampled runs of a block of texts; a text that is longer than a block is looked at in parts with a margin."""
+    if len(texts) > 1 or len(texts[0]) <= BLOCK_BYTES + 2 * length:
+        yield sampled_runs(texts, length)
+        return
+    for at in range(0, len(texts[0]), BLOCK_BYTES):
+        before = max(0, at - length)
+        owner, offset, *rest = sampled_runs([texts[0][before : at + BLOCK_BYTES + 2 * length]], length, slice(at - before, at - before + BLOCK_BYTES))
+        yield owner, offset + before, *rest
+
+
 def repeated_spans(rows: DataFrame, length: int, n_buckets: int) -> DataFrame:
     """First pass: runs of suffixes that repeat a smaller document, and runs left open."""
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, n_held = [], 0
         for keys, numbers, texts in _blocks(batches):
-            owner, offset, size, back, window, whole = sampled_runs(texts, length)
-            found = np.zeros(len(owner), dtype=_ENTRY)
-            found["key"], found["place"] = keys[owner], (numbers[owner] << 31) + offset
-            found["size"], found["back"], found["window"], found["text"] = size, back, window >> np.uint64(32), whole
-            held.append(found)
-            n_held += len(found)
-            if n_held >= HELD_ENTRIES:
-                yield _sent(np.concatenate(held), n_buckets)
-                held, n_held = [], 0
+            for owner, offset, size, back, window, whole in _runs(texts, length):
+                found = np.zeros(len(owner), dtype=_ENTRY)
+                found["key"], found["place"] = keys[owner], (numbers[owner] << 31) + offset
+                found["size"], found["back"], found["window"], found["text"] = size, back, window >> np.uint64(32), whole
+                held.append(found)
+                n_held += len(found)
+                if n_held >= HELD_ENTRIES:
+                    yield _sent(np.concatenate(held), n_buckets)
+                    held, n_held = [], 0
         if held:
             yield _sent(np.concatenate(held), n_buckets)
 
@@ -388,22 +406,37 @@ def _joined(entries: np.ndarray) -> pd.DataFrame:
     return _span_rows(out, np.zeros(len(out), dtype=bool))
 
 
+def covered(spans, more, length: int) -> np.ndarray:
+    """Starts and ends of the maximal ranges that the found strings cover, in turn."""
+    found = np.concatenate([_spans_of(spans), _spans_of(more)])
+    found = found[found[:, 2] == 0]
+    if not len(found):
+        return np.zeros(0, dtype=np.int64)
+    found = found[np.argsort(found[:, 0])]
+    ends = np.maximum.accumulate(found[:, 0] + found[:, 1] - 1 + length)
+    fresh = np.flatnonzero(np.concatenate([[True], found[1:, 0] > ends[:-1]]))
+    last = np.concatenate([fresh[1:] - 1, [len(found) - 1]])
+    return np.column_stack([found[fresh, 0], ends[last]]).ravel()
+
+
 @F.pandas_udf(ArrayType(LongType()))
 def covered_ranges(spans: pd.Series, more: pd.Series, length: pd.Series) -> pd.Series:
-    """Starts and ends of the maximal ranges that the found strings cover, in turn."""
-    removed = []
-    for first, second, size in zip(spans, more, length):
-        found = np.concatenate([_spans_of(first), _spans_of(second)])
-        found = found[found[:, 2] == 0]
-        if not len(found):
-            removed.append([])
-            continue
-        found = found[np.argsort(found[:, 0])]
-        ends = np.maximum.accumulate(found[:, 0] + found[:, 1] - 1 + size)
-        fresh = np.flatnonzero(np.concatenate([[True], found[1:, 0] > ends[:-1]]))
-        last = np.concatenate([fresh[1:] - 1, [len(found) - 1]])
-        removed.append(np.column_stack([found[fresh, 0], ends[last]]).ravel())
-    return pd.Series(removed)
+    """Column of the ranges that :func:`covered` finds."""
+    return pd.Series([covered(*row) for row in zip(spans, more, length)])
+
+
+def _with_spans(docs: DataFrame, length: int) -> tuple[DataFrame, dict[str, Column]]:
+    """The rows of ``docs`` with what was found in them (text, spans, more), and its columns as columns of these rows."""
+    if not 2 * WINDOW <= length <= 4096:
+        raise ValueError(f"length must lie between {2 * WINDOW} and 4096 bytes")
+    rows, numbers = _numbered(docs)
+    n_bytes = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    n_buckets = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // BUCKET_BYTES)
+    runs = _by_text(repeated_spans(rows, length, n_buckets), numbers)
+    single = _by_text(repeated_suffixes(rows, runs, length, n_buckets), numbers).withColumnRenamed("spans", "more")
+    found = rows.join(runs, ["key", "code"], "left").join(single, ["key", "code"], "left")
+    names = {name: F.col(f"other_{i}").alias(name) for i, name in enumerate(_others(docs))}
+    return found, names | {"doc_id": F.nullif("key", F.lit(_LAST)).alias("doc_id"), "text": F.col("text")}
 
 
 def mark_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -413,19 +446,11 @@ def mark_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     replaced). ``removed`` holds starts and ends, in turn, of the maximal byte ranges covered
     by strings of ``length`` UTF-8 bytes that also start in a document with a smaller id.
     Texts shorter than that, empty and NULL ones have none. Rows with the same id do not
-    count against each other; NULL ids count as the largest.
+    count against each other; NULL ids count as the largest. An empty table stays empty.
     """
-    if not 2 * WINDOW <= length <= 4096:
-        raise ValueError(f"length must lie between {2 * WINDOW} and 4096 bytes")
     docs = docs.drop("removed")
-    n_buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows, numbers = _numbered(docs)
-    runs = _by_text(repeated_spans(rows, length, n_buckets), numbers)
-    single = _by_text(repeated_suffixes(rows, runs, length, n_buckets), numbers).withColumnRenamed("spans", "more")
-    found = rows.join(runs, ["key", "code"], "left").join(single, ["key", "code"], "left")
+    found, names = _with_spans(docs, length)
     found = found.withColumn("removed", covered_ranges("spans", "more", F.lit(length)))
-    names = {name: F.col(f"other_{i}").alias(name) for i, name in enumerate(_others(docs))}
-    names |= {"doc_id": F.nullif("key", F.lit(_LAST)).alias("doc_id"), "text": F.col("text")}
     return found.select(*(names[name] for name in docs.columns), "removed")
 
 
@@ -448,11 +473,11 @@ def whole_characters(data: bytes, start: int, end: int) -> tuple[int, int]:
 
 
 @F.pandas_udf(StringType())
-def cut_text(texts: pd.Series, removed: pd.Series) -> pd.Series:
-    """Texts without the complete characters of the removed ranges."""
+def cut_text(texts: pd.Series, spans: pd.Series, more: pd.Series, length: pd.Series) -> pd.Series:
+    """Texts without the complete characters of the ranges that the found strings cover."""
     out = []
-    for text, ranges in zip(texts, removed):
-        if len(ranges):
+    for text, *found in zip(texts, spans, more, length):
+        if len(ranges := covered(*found)):
             data = text.encode("utf-8", "surrogatepass")
             whole = [i for start, end in zip(ranges[::2], ranges[1::2]) for i in whole_characters(data, start, end)]
             text = cut(data, whole).decode("utf-8", "surrogatepass")
@@ -466,28 +491,32 @@ def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     Documents of which nothing is left are dropped; those that were empty or NULL before stay.
     A column n_chars is brought up to date; all others are kept.
     """
-    marked = mark_repeats(docs, length).withColumn("text", cut_text("text", "removed"))
-    left = marked.where("size(removed) = 0 OR length(text) > 0").select(docs.columns)
-    return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
+    found, names = _with_spans(docs, length)
+    left = found.withColumn("left", cut_text("text", "spans", "more", F.lit(length)))
+    left = left.where("length(left) > 0 OR coalesce(length(text), 0) = 0")
+    names["text"] = F.col("left").alias("text")
+    if "n_chars" in docs.columns:
+        names["n_chars"] = F.length("left").cast("long").alias("n_chars")
+    return left.select(*(names[name] for name in docs.columns))
 
 
-def measure_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def measure_repeats(spark: SparkSession, tables_dir: str, length: int = 50) -> DataFrame:
     """How much of every document repeats earlier ones, and a digest of what would be kept."""
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [(t or "").encode("utf-8", "surrogatepass") for t in batch["text"]]
-            kept = [cut(data, removed) for data, removed in zip(texts, batch["removed"])]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"].astype("Int64"),
-                "n_bytes": np.array([len(t) for t in texts], dtype="int64"),
-                "n_removed": np.array([len(t) - len(k) for t, k in zip(texts, kept)], dtype="int64"),
-                "n_spans": np.array([len(r) // 2 for r in batch["removed"]], dtype="int64"),
-                "kept_sha256": [hashlib.sha256(k).hexdigest() for k in kept],
-            })
-
-    marked = mark_repeats(read(spark, tables_dir, "documents").select("doc_id", "text"))
-    return marked.mapInPandas(digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+            rows = []
+            for text, spans, more in zip(batch["text"], batch["spans"], batch["more"]):
+                data, removed = (text or "").encode("utf-8", "surrogatepass"), covered(spans, more, length)
+                kept = cut(data, removed)
+                rows.append((len(data), len(data) - len(kept), len(removed) // 2, hashlib.sha256(kept).hexdigest()))
+            out = pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
+            out.insert(0, "doc_id", batch["doc_id"].astype("Int64"))
+            yield out
+
+    found, names = _with_spans(read(spark, tables_dir, "documents").select("doc_id", "text"), length)
+    return found.select(names["doc_id"], "text", "spans", "more").mapInPandas(
+        digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 ship_by_value(sys.modules[__name__])

@@ -61,6 +61,17 @@ def test_repeats_equal_brute_force(odd, monkeypatch, length, rivals):
     assert got == brute_repeats([(r["doc_id"], r["text"]) for r in odd.collect()], length)
 
 
+def test_long_texts_are_looked_at_in_parts(spark, monkeypatch):
+    import random
+
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 700)
+    rng = random.Random(3)
+    shared, own = ["".join(rng.choices("abcdefgh ", k=5_000)) for _ in range(2)], "".join(rng.choices("xyz ", k=9_000))
+    rows = [(1, own[:333] + shared[0] + own[:50]), (2, shared[0] + own[:999] + shared[1]), (3, own + shared[1][:2_000] + shared[0][1_000:3_000])]
+    found = repeats.mark_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], repeats.cut(r["text"].encode(), r["removed"])) for r in found) == brute_repeats(rows, 50)
+
+
 def test_long_runs_of_suffixes_are_joined_whole():
     import numpy as np
 
