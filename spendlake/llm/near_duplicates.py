@@ -52,14 +52,16 @@ def hash_orders(turn: int) -> np.ndarray:
     return (np.random.RandomState(7 + turn).randint(1, 1 << 62, TREES * LAST_DEPTH).astype(np.uint64) << np.uint64(1)) | np.uint64(1)
 
 
-def depths(similarity: float) -> tuple[int, int]:
-    """First and last level to branch to.
+def depths(similarity: float) -> list[int]:
+    """The numbers of tokens after which nodes are looked at, growing.
 
     The first is the deepest one at which a single turn misses few enough pairs. At the last one, a tree
-    still finds every sixth pair or more, so a few turns do.
+    still finds every sixth pair or more, so a few turns do. There is one level between them: more of them
+    would find a few pairs earlier, but each takes several jobs.
     """
     last = next((d - 1 for d in range(2, LAST_DEPTH + 1) if similarity**d < 0.16), LAST_DEPTH)
-    return max((d for d in range(1, last + 1) if (1 - similarity**d) ** TREES <= MISSED), default=1), last
+    first = max((d for d in range(1, last + 1) if (1 - similarity**d) ** TREES <= MISSED), default=1)
+    return sorted({first, (first + last) // 2, last})
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -179,11 +181,11 @@ def candidate_pairs(items: DataFrame, similarity: float, steps: Steps) -> tuple[
     Nodes are counted before any is gathered, so no task holds a large one, and tokens only travel
     with documents that share a node.
     """
-    least, (first, last) = similarity - SCREEN_MARGIN, depths(similarity)
-    chance = [math.log(1 - similarity**depth) for depth in range(1, last + 1)]
+    least, levels = similarity - SCREEN_MARGIN, depths(similarity)
+    chance = {depth: math.log(1 - similarity**depth) for depth in levels}
     known = items.select("item", "tokens", "root")
     places, found, deeper = known.withColumn("tree", F.explode(F.array(*map(F.lit, range(TREES))))), [], []
-    for depth in range(first, last + 1):
+    for depth, following in zip(levels, [*levels[1:], None]):
         level = places.select("item", "root", "tree", _node(F.col("tree"), depth).alias("node"))
         sizes = level.groupBy("node").agg(F.count("*").alias("size"), F.min("item").alias("first"), F.min("root").alias("low"), F.max("root").alias("high"))
         held = steps.keep(level.join(steps.keep(sizes.where("low != high").drop("low", "high")), "node"))
@@ -196,10 +198,10 @@ def candidate_pairs(items: DataFrame, similarity: float, steps: Steps) -> tuple[
         firsts = known.select(F.col("item").alias("first"), F.col("tokens").alias("theirs"), F.col("root").alias("other"))
         tied = large.where("item != first").select("item", "first").distinct().join(known, "item").join(firsts, "first")
         found.append(_screened(tied.where("root != other"), least))
-        if depth < last:
-            deeper.append(large.select("item", F.lit(chance[depth] - chance[depth - 1]).alias("more")))
+        if following:
+            deeper.append(large.select("item", F.lit(chance[following] - chance[depth]).alias("more")))
             places = large.select("item", "tree").join(known, "item")
-    missed = items.select("item", (F.col("missed") + TREES * chance[first - 1]).alias("more"))
+    missed = items.select("item", (F.col("missed") + TREES * chance[levels[0]]).alias("more"))
     missed = reduce(DataFrame.unionByName, deeper, missed).groupBy("item").agg(F.sum("more").alias("missed"))
     pairs = reduce(DataFrame.unionByName, found).groupBy("a", "b").agg(F.max("alike").alias("alike"))
     return pairs, large.select("node", "item", "size"), missed.where(F.col("missed") > math.log(MISSED))
