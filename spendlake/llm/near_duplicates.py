@@ -36,8 +36,8 @@ TREES, LAST_DEPTH = 12, 8
 MISSED = 0.00002
 #: Documents in a node that is compared exhaustively.
 SMALL_NODE = 24
-#: Documents in a block of a node that stays large, and shingles that are counted at once there.
-BLOCK, COLUMNS = 256, 4096
+#: Documents in a block of a node that stays large, and documents and shingles that are counted at once there.
+BLOCK, ROWS, COLUMNS = 2048, 512, 1024
 #: How far an estimate from TREES x LAST_DEPTH tokens may fall below the similarity (over 4 deviations).
 SCREEN_MARGIN = 0.16
 
@@ -262,13 +262,16 @@ def _similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
     owner, column = owner[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    both = np.zeros((len(sets), len(sets)), dtype=np.float64)
-    for at in range(0, int(shared.sum()), COLUMNS):
-        part = slice(*np.searchsorted(column, [at, at + COLUMNS]))
-        table = np.zeros((len(sets), COLUMNS), dtype=np.float32)
-        table[owner[part], column[part] - at] = 1
-        both += table @ table.T
-    return 100 * both >= percent * (sizes[:, None] + sizes - both)
+    similar = np.zeros((len(sets), len(sets)), dtype=bool)
+    for first in range(0, len(sets), ROWS):
+        both = np.zeros((min(ROWS, len(sets) - first), len(sets)), dtype=np.float32)
+        for at in range(0, int(shared.sum()), COLUMNS):
+            part = slice(*np.searchsorted(column, [at, at + COLUMNS]))
+            table = np.zeros((len(sets), COLUMNS), dtype=np.float32)
+            table[owner[part], column[part] - at] = 1
+            both += table[first : first + ROWS] @ table.T
+        similar[first : first + ROWS] = 100.0 * both.astype(float) >= percent * (sizes[first : first + ROWS, None] + sizes - both)
+    return similar
 
 
 def _spanning_links(similar: np.ndarray) -> list[tuple[int, int]]:
