@@ -430,7 +430,7 @@ def _with_spans(docs: DataFrame, length: int) -> tuple[DataFrame, dict[str, Colu
     if not 2 * WINDOW <= length <= 4096:
         raise ValueError(f"length must lie between {2 * WINDOW} and 4096 bytes")
     rows, numbers = _numbered(docs)
-    n_bytes = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    n_bytes = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     n_buckets = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // BUCKET_BYTES)
     runs = _by_text(repeated_spans(rows, length, n_buckets), numbers)
     single = _by_text(repeated_suffixes(rows, runs, length, n_buckets), numbers).withColumnRenamed("spans", "more")
