@@ -38,7 +38,7 @@ class LanguageModel:
 def hashed_grams(text: str | None) -> np.ndarray:
     """Bucket of every 1-, 2- and 3-gram of the text's lower-case words; empty without letters."""
     words = _LETTERS.findall((text or "").lower())
-    if not words:
+    if not any(any(map(str.isalpha, word)) for word in words):  # signs such as ½ are no letters
         return np.zeros(0, dtype=np.int64)
     points = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
     one = points * np.uint64(0x9E3779B97F4A7C15)

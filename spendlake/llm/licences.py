@@ -116,22 +116,34 @@ def apply_rules(found: Sequence[tuple[int, str]], rules: Sequence[tuple[str, Seq
     """
     licences, used = [], set()
     ordered = sorted(rules, key=lambda rule: -len(rule[1]))
-    for at in range(len(found)):
+    places: dict[str, list[int]] = {}
+    for at, (_, name) in enumerate(found):
+        places.setdefault(name, []).append(at)
+    passed = dict.fromkeys(places, 0)  # places before these are used up or behind
+    for at, (sentence, name) in enumerate(found):
         if at in used:
             continue
         for licence, wanted in ordered:
-            taken, last = [], found[at][0]
-            for i in range(at, len(found)):
-                if len(taken) == len(wanted) or found[i][0] - last > gap:
+            if wanted[0] != name:
+                continue
+            taken, last = [at], sentence
+            for other in wanted[1:]:
+                own = places.get(other, [])
+                i = max(bisect(own, taken[-1]), passed.get(other, 0))
+                while i < len(own) and own[i] in used:
+                    i += 1
+                if i == len(own) or found[own[i]][0] - last > gap:
                     break
-                if i not in used and found[i][1] == wanted[len(taken)]:
-                    taken.append(i)
-                    last = found[i][0]
-            if len(taken) == len(wanted) and taken[0] == at:
+                taken.append(own[i])
+                last = found[own[i]][0]
+            if len(taken) == len(wanted):
                 used.update(taken)
                 if licence not in licences:
                     licences.append(licence)
                 break
+        own = places[name]
+        while passed[name] < len(own) and (own[passed[name]] <= at or own[passed[name]] in used):
+            passed[name] += 1
     return licences
 
 

@@ -34,7 +34,9 @@ SUBSTITUTES = str.maketrans("013457@$", "oieastas")
 #: Phrases in which a lexicon term is harmless.
 EXCEPTIONS = ("clown fish", "pond scum", "trash bag", "trash can")
 
-_MIXED = re.compile(r"[^\W_]*[a-z@$][0-9@$]+[^\W_]*|[0-9@$]+[^\W\d_][^\s]*")
+#: Matches start at a sign or where a run starts, as trying every letter of a long run takes forever.
+_MIXED = re.compile(
+    r"(?:(?=[@$])|(?<![^\W_]))[^\W_]*[a-z@$][0-9@$]+[^\W_]*|(?:(?=[@$])|(?<![0-9@$]))[0-9@$]+[^\W\d_][^\s]*")
 _WORD = re.compile(r"[^\W\d_]+")
 _SHORTEST, _LONGEST = 4, 10
 

@@ -304,3 +304,53 @@ def test_pieces_round_trip_and_n_best(odd):
     got = pieces.Encoder(vocabulary, 6).encode(text)
     assert [score for score, _ in got] == pytest.approx([score for score, _ in every(text.replace(" ", pieces.SPACE))[:6]])
     assert len({tuple(ids) for _, ids in got}) == 6
+
+
+def test_long_runs_without_spaces_are_folded_at_once():
+    import random
+    import time
+
+    every_start = re.compile(r"[^\W_]*[a-z@$][0-9@$]+[^\W_]*|[0-9@$]+[^\W\d_][^\s]*")
+    rng = random.Random(2)
+    for _ in range(3000):
+        text = "".join(rng.choices("ab1@$_ é.", k=12))
+        assert toxicity.fold_text(text) == every_start.sub(lambda m: m[0].translate(toxicity.SUBSTITUTES), text)
+    start = time.monotonic()
+    for run in ("a", "7", "@", "é"):
+        toxicity.fold_text(run * 1_000_000)
+    assert time.monotonic() - start < 10
+
+
+def plain_rules(found, rules, gap):
+    licences, used = [], set()
+    for at in range(len(found)):
+        for licence, wanted in sorted(rules, key=lambda rule: -len(rule[1])) if at not in used else []:
+            taken, last = [], found[at][0]
+            for i in range(at, len(found)):
+                if len(taken) < len(wanted) and found[i][0] - last <= gap and i not in used and found[i][1] == wanted[len(taken)]:
+                    taken.append(i)
+                    last = found[i][0]
+            if len(taken) == len(wanted) and taken[0] == at:
+                used.update(taken)
+                licences += [licence] if licence not in licences else []
+                break
+    return licences
+
+
+def test_licence_rules_equal_a_plain_search():
+    import random
+    import time
+
+    rng, rules = random.Random(4), [("x", ("a", "b", "a")), ("y", ("a", "b")), ("z", ("c",)), ("w", ("b", "b", "c"))]
+    for _ in range(3000):
+        at = sorted(rng.choices(range(9), k=rng.randint(0, 9)))
+        found = [(i, rng.choice("abc")) for i in at]
+        assert licences.apply_rules(found, rules, 2) == plain_rules(found, rules, 2)
+    start = time.monotonic()
+    assert licences.apply_rules([(0, "a")] * 100_000, rules, 5) == []
+    licences.apply_rules([(0, "a"), (0, "b")] * 50_000, rules, 5)
+    assert time.monotonic() - start < 10
+
+
+def test_number_signs_are_no_letters():
+    assert not len(languages.hashed_grams("½ ² ①")) and len(languages.hashed_grams("½ a"))
