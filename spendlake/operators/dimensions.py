@@ -3,7 +3,7 @@
 A dimension is first reduced to distinct rows; a key that still has two
 different rows fails the job before any join, because joining it would
 duplicate fact rows. The same pass measures the dimension, and it is broadcast
-only when that measured size is under ``broadcast_rows``; a larger dimension is
+only when its measured bytes are under ``broadcast_bytes``; a larger dimension is
 shuffle-joined, where adaptive execution splits a hot fact key.
 """
 
@@ -11,11 +11,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 2_000_000
-"""Largest dimension (distinct rows) that is shipped to every task."""
+BROADCAST_BYTES = 64 * 1024 * 1024
+"""Largest dimension, in bytes of its rows as text, that is shipped to every task."""
+
+
+def _bytes_of(df: DataFrame) -> Column:
+    """The size of the rows as text, which grows with long values as their size in memory does."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))), F.lit(0))
 
 
 class DimensionKeyConflict(ValueError):
@@ -28,8 +33,8 @@ class CheckedDimension:
     key: str
     size: int
 
-    def for_join(self, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-        return F.broadcast(self.rows) if self.size <= broadcast_rows else self.rows
+    def for_join(self, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+        return F.broadcast(self.rows) if self.size <= broadcast_bytes else self.rows
 
 
 def checked_dimension(dim: DataFrame, key: str) -> CheckedDimension:
@@ -37,8 +42,8 @@ def checked_dimension(dim: DataFrame, key: str) -> CheckedDimension:
     distinct = dim.filter(F.col(key).isNotNull()).distinct()
     stats = (
         distinct.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.count(F.lit(1)).alias("keys"), F.coalesce(F.max("n"), F.lit(0)).alias("worst"))
+        .agg(F.count(F.lit(1)).alias("n"), _bytes_of(distinct).alias("bytes"))
+        .agg(F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes"), F.coalesce(F.max("n"), F.lit(0)).alias("worst"))
         .first()
     )
     if stats["worst"] > 1:
@@ -48,7 +53,7 @@ def checked_dimension(dim: DataFrame, key: str) -> CheckedDimension:
         raise DimensionKeyConflict(
             f"dimension key {key} has conflicting rows, e.g. {[r[0] for r in conflicts]}"
         )
-    return CheckedDimension(distinct, key, int(stats["keys"]))
+    return CheckedDimension(distinct, key, int(stats["bytes"]))
 
 
 def enrich(fact: DataFrame, dim: CheckedDimension, attributes: list[str]) -> DataFrame:
@@ -57,7 +62,6 @@ def enrich(fact: DataFrame, dim: CheckedDimension, attributes: list[str]) -> Dat
     return fact.join(side, dim.key, "left")
 
 
-def small_lookup(dim: DataFrame, key: str, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """A dimension with unique keys (promised by its table), broadcast when its size allows."""
-    n = dim.count()
-    return F.broadcast(dim) if n <= max_rows else dim
+def small_lookup(dim: DataFrame, key: str, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """A dimension with unique keys (promised by its table), broadcast when its measured size allows."""
+    return F.broadcast(dim) if dim.agg(_bytes_of(dim)).first()[0] <= max_bytes else dim

@@ -93,3 +93,19 @@ def test_backfill_equals_full_rebuild(spark, data):
     assert got == sorted(full.collect(), key=repr)
     norm = sorted(layers.read_normalized(spark, root).collect(), key=repr)
     assert norm == sorted(versions.latest_versions(raw).collect(), key=repr)
+
+
+def test_broadcasts_are_decided_by_bytes(spark):
+    from pyspark.sql import functions as F
+
+    from spendlake.operators import dimensions
+
+    wide = spark.range(300).select(F.col("id").cast("string").alias("k"), F.repeat(F.lit("x"), 1000).alias("name"))
+    checked = dimensions.checked_dimension(wide, "k")
+    assert 300_000 < checked.size < 320_000
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+
+    assert hinted(checked.for_join()) and not hinted(checked.for_join(200_000))
+    assert hinted(dimensions.small_lookup(wide, "k")) and not hinted(dimensions.small_lookup(wide, "k", 200_000))
