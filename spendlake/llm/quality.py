@@ -4,6 +4,9 @@ A linear-chain conditional random field labels every line of a text as content o
 boilerplate from the line's shape (length, signs, capitals, repetition); Viterbi decoding
 picks the best label sequence, so single odd lines follow their surroundings. A text is
 kept if enough of its words stand in content lines.
+
+The field learns from lines, not from whole texts: a line of a good text that stands in many
+different documents (a menu, a notice) is boilerplate, too, so labels change within a text.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -23,8 +27,10 @@ from spendlake.session import ship_by_value
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\v\f\r"
 N_FEATURES = 9
-#: Longest run of lines that one training sequence holds; longer texts give several.
-TRAINING_RUN = 64
+#: Longest run of lines that one training sequence holds, and how many runs, evenly spread, a text gives at most.
+TRAINING_RUN, MOST_RUNS = 64, 4
+#: A line that stands in this many different documents counts as boilerplate in training.
+COMMON = 5
 
 _KINDS = np.zeros((256, 4))
 _KINDS[list(SYMBOLS), 0] = 1
@@ -141,18 +147,19 @@ _COLUMNS = [field.split()[0] for field in _SCHEMA.split(", ")]
 
 
 def fit_lines(features: np.ndarray, mask: np.ndarray, labels: np.ndarray, steps: int = 80) -> LineModel:
-    """Maximise the conditional likelihood of constant label sequences by gradient ascent (Adam).
+    """Maximise the conditional likelihood of the label sequences by gradient ascent (Adam).
 
-    ``features`` is (texts, lines, features), ``mask`` marks real lines and ``labels`` has each
-    text's label. Expected counts come from a forward-backward pass over all texts at once.
+    ``features`` is (runs, lines, features), ``mask`` marks real lines and ``labels`` those with
+    content. Expected counts come from a forward-backward pass over all runs at once.
     """
     n, length, width = features.shape
     weights, moves = np.zeros(width), np.zeros((2, 2))
     state = np.zeros((2, width + 4))
     pairs = mask[:, 1:]
+    sides = np.stack([1 - labels, labels], axis=-1)
     truth = np.concatenate([
-        (features * (mask * labels[:, None])[..., None]).sum((0, 1)),
-        [(pairs * (1 - labels)[:, None]).sum(), 0, 0, (pairs * labels[:, None]).sum()],
+        (features * (mask * labels)[..., None]).sum((0, 1)),
+        np.einsum("nti,ntj,nt->ij", sides[:, :-1], sides[:, 1:], pairs).ravel(),
     ])
     for step in range(1, steps + 1):
         emit = np.stack([np.zeros((n, length)), features @ weights], axis=-1) * mask[..., None]
@@ -179,38 +186,74 @@ def fit_lines(features: np.ndarray, mask: np.ndarray, labels: np.ndarray, steps:
     return LineModel(weights, moves)
 
 
-def learn_lines(labelled: DataFrame, sample_rows: int = 1_500) -> LineModel:
+def line_hashes(text: str | None) -> list[int]:
+    """64-bit hashes of a text's lines with a word, in order."""
+    lines = (text or "").encode("utf-8", "surrogatepass").split(b"\n")
+    return [int.from_bytes(blake2b(line, digest_size=8).digest(), "big", signed=True) for line in lines if line.strip(SPACES)]
+
+
+def common_lines(docs: DataFrame, among: set[int], least: int = COMMON) -> set[int]:
+    """Those hashes of ``among`` whose lines stand in at least ``least`` different documents of ``docs`` (text).
+
+    Documents count as different if the smallest hash of their other lines differs, so that copies of one document do
+    not make its lines common.
+    """
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for text in batch["text"]:
+                own = set(line_hashes(text))
+                known = own & among
+                if known:
+                    first = min(own)
+                    second = min(own - {first}, default=0)
+                    rows += [(line, second if line == first else first) for line in known]
+            yield pd.DataFrame(rows, columns=["line", "other"], dtype="int64")
+
+    found = docs.select("text").mapInPandas(find, "line long, other long")
+    counts = found.groupBy("line").agg(F.count_distinct("other").alias("n")).where(F.col("n") >= least)
+    return {row["line"] for row in counts.collect()}
+
+
+def learn_lines(labelled: DataFrame, docs: DataFrame | None = None, sample_rows: int = 1_500) -> LineModel:
     """Fit the line model on about ``sample_rows`` rows of ``labelled`` (doc_id, text, quality).
 
-    Lines have no labels of their own: those of good texts count as content, those of bad
-    ones as boilerplate. Rows without a text or label are left out. If one kind is missing,
-    every line counts as content.
+    Lines of bad texts count as boilerplate, and so do those of good ones that are common in ``docs`` (all of
+    ``labelled`` by default); other lines are content. Rows without a text or label are left out. If one
+    kind is missing, every line counts as content.
     """
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text, quality in zip(batch["text"], batch["quality"]):
-                lines = describe(text)[1]
-                rows += [(lines[i : i + TRAINING_RUN].ravel().tolist(), int(quality)) for i in range(0, len(lines), TRAINING_RUN)]
-            yield pd.DataFrame(rows, columns=["features", "quality"])
+                lines, hashes = describe(text)[1], line_hashes(text)
+                starts = range(0, len(lines), TRAINING_RUN)
+                for i in starts[:: -(-len(starts) // MOST_RUNS) or 1]:
+                    rows.append((lines[i : i + TRAINING_RUN].ravel().tolist(), hashes[i : i + TRAINING_RUN], int(quality)))
+            yield pd.DataFrame(rows, columns=["features", "lines", "quality"])
 
     known = labelled.where("text IS NOT NULL AND quality IS NOT NULL").select("doc_id", "text", "quality")
-    runs = hash_sample(known, F.col("doc_id"), sample_rows).mapInPandas(collect, "features array<double>, quality int").toPandas()
-    if runs["quality"].nunique() < 2:
+    runs = hash_sample(known, F.col("doc_id"), sample_rows).mapInPandas(
+        collect, "features array<double>, lines array<long>, quality int").toPandas()
+    good = {int(line) for lines in runs["lines"][runs["quality"] > 0] for line in lines}
+    common = common_lines(labelled if docs is None else docs, good) if good else set()
+    shape = len(runs), TRAINING_RUN
+    features, mask, labels = np.zeros((*shape, N_FEATURES)), np.zeros(shape), np.zeros(shape)
+    for i, (values, lines, quality) in enumerate(runs.itertuples(index=False)):
+        features[i, : len(lines)], mask[i, : len(lines)] = np.asarray(values).reshape(-1, N_FEATURES), 1
+        labels[i, : len(lines)] = [quality > 0 and int(line) not in common for line in lines]
+    if len(np.unique(labels[mask > 0])) < 2:
         return LineModel(np.eye(N_FEATURES)[0], np.zeros((2, 2)))
-    features, mask = np.zeros((len(runs), TRAINING_RUN, N_FEATURES)), np.zeros((len(runs), TRAINING_RUN))
-    for i, values in enumerate(runs["features"]):
-        lines = np.asarray(values).reshape(-1, N_FEATURES)
-        features[i, : len(lines)], mask[i, : len(lines)] = lines, 1
-    return fit_lines(features, mask, runs["quality"].to_numpy(float))
+    return fit_lines(features, mask, labels)
 
 
 def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts of every document and whether it is worth keeping for training."""
     docs = read(spark, tables_dir, "documents")
     labels = read(spark, tables_dir, "labels").select("doc_id", "quality")
-    return judge_quality(docs, learn_lines(docs.select("doc_id", "text").join(labels, "doc_id")))
+    return judge_quality(docs, learn_lines(docs.select("doc_id", "text").join(labels, "doc_id"), docs))
 
 
 ship_by_value(sys.modules[__name__])

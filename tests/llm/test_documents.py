@@ -205,6 +205,30 @@ def test_quality_counts_and_labels(odd, empty):
     assert quality.judge_quality(empty, model).count() == 0
 
 
+def test_menus_and_articles_get_different_labels(spark):
+    import numpy as np
+
+    # pages made up for the test: a menu that all share, over an article of their own
+    menu = "Home | News | About\nLogin | Help | Search\nTerms | Privacy | Jobs\n"
+    article = [f"On day {i} the council of town number {i} met to talk about the bridge over the river, and voted for it." for i in range(400)]
+    pages = [(i, menu + "\n".join(article[i * 5 : i * 5 + 5]), 1) for i in range(60)] + [(60 + i, "BUY $$$ | ### | &&& NOW\n" * 4, 0) for i in range(10)]
+    labelled = spark.createDataFrame(pages, "doc_id long, text string, quality int")
+    model = quality.learn_lines(labelled)
+    _, lines, _ = quality.describe(menu + "\n".join(article[350:356]))
+    assert list(quality.best_labels(lines @ model.weights, model.moves)) == [0] * 3 + [1] * 6
+    shares = {r["doc_id"]: r["content_share"] for r in quality.judge_quality(labelled, model).collect()}
+    assert 0.5 < shares[0] < 1 and shares[60] == 0
+    assert np.isfinite(model.moves).all()
+
+
+def test_common_lines_stand_in_different_documents(spark):
+    texts = [f"shared\n\nown {i}" for i in range(5)] + ["copied\ntwice"] * 9 + ["alone"] * 9 + [None, ""]
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    line = {name: quality.line_hashes(name)[0] for name in ("shared", "copied", "twice", "alone", "own 1")}
+    assert quality.common_lines(docs, set(line.values())) == {line["shared"]}
+    assert quality.common_lines(docs.limit(0), set(line.values())) == set()
+
+
 def test_languages(spark, odd, empty):
     train = spark.createDataFrame([(i, t, l) for i in range(20) for t, l in (("the cat and the hat", "en"), ("der hund und die katze", "de"))], "doc_id long, text string, lang string")
     model = languages.learn_languages(train)
