@@ -36,22 +36,3 @@ def latest_versions(raw: DataFrame, key: str = "event_id") -> DataFrame:
     return best.select(
         *[F.col(key) if c == key else F.col(f"_v.{c}").alias(c) for c in BILLING_COLUMNS]
     )
-
-
-def initial_versions(raw: DataFrame, key: str = "event_id") -> DataFrame:
-    """One row per ``key`` holding its first delivered version.
-
-    The initial version is, among the versions with the earliest non-NULL
-    ingestion date (all versions when every date is NULL), the greatest by
-    cost, usage date, account and service, NULL lowest.
-    """
-    first_day = F.coalesce(F.col("ingestion_date"), F.lit("9999-12-31").cast("date"))
-    rank = F.struct(
-        (-F.datediff(first_day, F.lit("1970-01-01").cast("date"))).alias("_neg_day"),
-        *[F.col(c).alias(c) for c in RANK_ORDER[1:]],
-        F.col("ingestion_date").alias("ingestion_date"),
-    )
-    best = raw.groupBy(key).agg(F.max(rank).alias("_v"))
-    return best.select(
-        *[F.col(key) if c == key else F.col(f"_v.{c}").alias(c) for c in BILLING_COLUMNS]
-    )
