@@ -330,6 +330,33 @@ def test_pieces_round_trip_and_n_best(odd):
     assert len({tuple(ids) for _, ids in got}) == 6
 
 
+def test_texts_get_their_eight_best_segmentations(spark):
+    vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+    texts = ["the cat sat on them, then it ate", "a ▁ sign and ½ 漢 \x00 end", "the", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {row.doc_id: row for row in pieces.encode_texts(docs, vocabulary).collect()}
+    assert all(row.exact for row in got.values())
+    assert [len(got[i].scores) for i in (0, 1, 3, 4)] == [8, 8, 1, 1]
+    whole = pieces.best_segmentations(texts[0].replace(" ", pieces.SPACE), vocabulary, vocabulary.automaton(), 8)
+    assert got[0].scores == pytest.approx([score for score, _ in whole])
+    assert tuple(got[0].pieces) == whole[0][1]
+
+
+def test_words_searched_together_are_cut_like_single_ones():
+    import random
+
+    vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+    draw, automaton = random.Random(5), vocabulary.automaton()
+    words = ["".join(draw.choices("▁.theranio漢", k=draw.randint(1, 9))) for _ in range(500)] + ["q", "▁the", "½½"]
+    for word, found in zip(words, pieces.Lattices(vocabulary).search(words)):
+        ways = pieces.best_segmentations(word, vocabulary, automaton, 2)
+        if found is None:
+            assert not vocabulary.signs.issuperset(word)
+        else:
+            assert found[0] == ways[0][0] and found[2] == ways[0][1]
+            assert found[1] == pytest.approx(ways[0][0] - ways[1][0] if len(ways) > 1 else float("inf"), abs=1e-9)
+
+
 def test_long_runs_without_spaces_are_folded_at_once():
     import random
     import time
