@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlake import schemas
 
+MICRO_BATCH_BYTES = 8 * 1024 ** 3
+"""About the most bytes of new files in one micro-batch."""
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -52,11 +55,12 @@ def billing_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a table of ``tables_dir``, one file or a folder of files, as a file stream.
 
-    New files become new micro-batches. The path is a pattern that only the table's own name
+    New files become new micro-batches, limited by their bytes: a merge rewrites every folder that its batch
+    touches, so many small files must not make many batches. The path is a pattern that only the table's own name
     matches, because Spark refuses to stream a plain path to a single file.
     """
     return (
         spark.readStream.schema(schemas.TABLES[name])
-        .option("maxFilesPerTrigger", 64)
+        .option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
         .parquet(f"{table_path(tables_dir, name)[:-1]}[t]")
     )
