@@ -357,6 +357,15 @@ def test_words_searched_together_are_cut_like_single_ones():
             assert found[1] == pytest.approx(ways[0][0] - ways[1][0] if len(ways) > 1 else float("inf"), abs=1e-9)
 
 
+def test_encoder_forgets_long_words_and_too_many_words(monkeypatch):
+    vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+    monkeypatch.setattr(pieces, "REMEMBERED", 10)
+    encoder, restored = pieces.Encoder(vocabulary, 8), pieces.piece_bytes(vocabulary)
+    for text in ["x" * 5000, "one two three four five six seven eight nine ten eleven ▁ twelve", "x" * 5000 + " ▁ one", "thirteen one"]:
+        assert all(pieces.decode(ids, restored) == text for _, ids in encoder.encode(text))
+    assert len(encoder.known) < 12 and max(map(len, encoder.known)) < 50
+
+
 def test_long_runs_without_spaces_are_folded_at_once():
     import random
     import time
