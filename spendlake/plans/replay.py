@@ -92,6 +92,18 @@ def day_stretches(accounts: DataFrame, last_run: dt.date) -> DataFrame:
     return _sweep(intervals, ["usage_date"], {"failing": F.col("fails"), "present": F.lit(1)}, F.unix_date(F.lit(last_run)) + 1)
 
 
+def passing_stretches(days: DataFrame) -> DataFrame:
+    """The unbroken stretches [run, until) in which each day passes, from the results of ``day_stretches``.
+
+    Late rows change a day again and again while it passes; these changes end no stretch.
+    """
+    order = Window.partitionBy("usage_date").orderBy("run")
+    starts = F.coalesce(F.lag("until").over(order) < F.col("run"), F.lit(True)).cast("int")
+    numbered = days.filter("failing = 0").select("usage_date", "run", "until", starts.alias("starts"))
+    stretches = numbered.select("usage_date", "run", "until", F.sum("starts").over(order).alias("stretch"))
+    return stretches.groupBy("usage_date", "stretch").agg(F.min("run").alias("run"), F.max("until").alias("until")).drop("stretch")
+
+
 def last_passing_run(spans: DataFrame, last_run: dt.date) -> DataFrame:
     """Per usage day, the last run (day number) in which the day passed its checks."""
     passing = day_stretches(account_stretches(spans, last_run), last_run).filter("failing = 0")
@@ -106,9 +118,9 @@ def published_history(raw: DataFrame, first_run: dt.date = FIRST_RUN, last_run:
     """
     accounts = materialize(account_stretches(current_versions(raw, first_run, last_run), last_run))
     end = F.unix_date(F.lit(last_run)) + 1
-    passing = day_stretches(accounts, last_run).filter("failing = 0").select("usage_date", F.struct("run", "until").alias("s"))
+    passing = passing_stretches(day_stretches(accounts, last_run)).select("usage_date", F.struct("run", "until").alias("s"))
     passing = passing.groupBy("usage_date").agg(F.array_sort(F.collect_list("s")).alias("passing"))
-    # one row for each day of the calendar, with at most one stretch for each run
+    # one row for each day of the calendar; an account-day is repeated only where its day fails in between
     on_day = accounts.join(F.broadcast(passing), "usage_date")
     stood = on_day.select("usage_date", "account_id", "total", "run", "until", "passing", F.posexplode("passing").alias("i", "s"))
     stood = stood.filter((F.col("run") < F.col("s.until")) & (F.col("until") > F.col("s.run")))

@@ -92,3 +92,14 @@ def test_replay_small_story(spark):
     raw = spark.createDataFrame(rows, schemas.BILLING_EVENTS)
     out = as_set(replay.replay_gated_publish(raw, D(2025, 1, 2), D(2025, 1, 7)))
     assert out == {("A", D(2025, 1, 1), 6.0, D(2025, 1, 7)), ("B", D(2025, 1, 2), 2.0, D(2025, 1, 3))}
+
+
+def test_late_rows_do_not_end_a_passing_stretch(spark):
+    rows = [("e%d" % n, D(2025, 1, 1), "A", "EC2", M("1"), D(2025, 1, n)) for n in range(2, 10)]   # the day changes in every run
+    rows += [("bad", D(2025, 1, 1), "A", "S3", M("-99"), D(2025, 1, 4)), ("bad", D(2025, 1, 1), "A", "S3", M("0"), D(2025, 1, 6))]
+    first, last = D(2025, 1, 2), D(2025, 1, 12)
+    spans = replay.current_versions(spark.createDataFrame(rows, schemas.BILLING_EVENTS), first, last)
+    found = replay.passing_stretches(replay.day_stretches(replay.account_stretches(spans, last), last)).collect()
+    day = dt.timedelta(days=1)
+    assert sorted((D(1970, 1, 1) + r.run * day, D(1970, 1, 1) + r.until * day) for r in found) == [
+        (D(2025, 1, 3), D(2025, 1, 5)), (D(2025, 1, 7), D(2025, 1, 13))]
