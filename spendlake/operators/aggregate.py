@@ -23,14 +23,17 @@ def exact_sum(column: str) -> F.Column:
     return F.sum(F.col(column)).cast(MONEY_SUM)
 
 
-def service_day_cost(events: DataFrame) -> DataFrame:
-    """Sum normalized events per account, service and day as ``total_cost_usd``."""
-    return events.groupBy(*FACT_KEYS).agg(exact_sum("cost_usd").alias("total_cost_usd"))
+def service_day_cost(events: DataFrame, *parts: str) -> DataFrame:
+    """Sum normalized events per account, service and day as ``total_cost_usd``.
+
+    ``parts`` are columns that follow from the account, by which ``events`` are dealt out already (see ``files.deal_by_day``).
+    """
+    return events.groupBy(*FACT_KEYS, *parts).agg(exact_sum("cost_usd").alias("total_cost_usd")).drop(*parts)
 
 
-def account_day_cost(fact: DataFrame) -> DataFrame:
-    """Sum the service-day fact over services, per account and day."""
-    return fact.groupBy(*ACCOUNT_DAY_KEYS).agg(exact_sum("total_cost_usd").alias("total_cost_usd"))
+def account_day_cost(fact: DataFrame, *parts: str) -> DataFrame:
+    """Sum the service-day fact over services, per account and day; ``parts`` as for ``service_day_cost``."""
+    return fact.groupBy(*ACCOUNT_DAY_KEYS, *parts).agg(exact_sum("total_cost_usd").alias("total_cost_usd")).drop(*parts)
 
 
 def publish_stamp(account_day: DataFrame, published_at: dt.datetime | None = None) -> DataFrame:

@@ -123,13 +123,14 @@ def write_normalized(raw: DataFrame, root: str, buckets: int | None = None) -> t
 
 def write_fact(normalized: DataFrame, root: str) -> files.DayCounts:
     """Stage two: sum normalized events to the account-service-day fact and write it."""
-    return files.partitioned_write(aggregate.service_day_cost(normalized), f"{root}/{FACT}")
+    fact = aggregate.service_day_cost(files.deal_by_day(normalized), files.DAY_PART)
+    return files.partitioned_write(fact, f"{root}/{FACT}", dealt=True)
 
 
 def write_published(fact: DataFrame, root: str, published_at: dt.datetime | None) -> files.DayCounts:
     """Stage three: roll the fact up to account-day, stamp it and write it."""
-    published = aggregate.publish_stamp(aggregate.account_day_cost(fact), published_at)
-    return files.partitioned_write(published, f"{root}/{PUBLISHED}")
+    account_day = aggregate.account_day_cost(files.deal_by_day(fact), files.DAY_PART)
+    return files.partitioned_write(aggregate.publish_stamp(account_day, published_at), f"{root}/{PUBLISHED}", dealt=True)
 
 
 def build_layers(

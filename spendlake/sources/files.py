@@ -20,6 +20,11 @@ DAY = "usage_date"
 MOST_DAYS = 20_000
 """Distinct days that one write counts exactly."""
 
+ROWS_PER_TASK = 4_000_000
+"""About the most rows of one day that one task sums."""
+
+DAY_PART = "day_part"
+
 _EPOCH, _NO_DAY = dt.date(1970, 1, 1), -10_000_000
 
 DayCounts = dict[dt.date | None, int]
@@ -41,6 +46,20 @@ def counted_days(seen: Observation) -> DayCounts:
     return dict(counts)
 
 
+def deal_by_day(df: DataFrame) -> DataFrame:
+    """Bring the rows of a stored layer together by day, so that they are summed and written by day in one shuffle.
+
+    A day with many rows is dealt out by account over several tasks; ``DAY_PART`` tells them apart.
+    """
+    large = {r[DAY]: -(-r["count"] // ROWS_PER_TASK) for r in df.groupBy(DAY).count().filter(F.col("count") > ROWS_PER_TASK).collect()}
+    parts = F.lit(1)
+    if large:
+        day = F.coalesce(F.unix_date(DAY), F.lit(_NO_DAY))
+        known = F.create_map(*(F.lit(v) for d, n in large.items() for v in (_NO_DAY if d is None else (d - _EPOCH).days, n)))
+        parts = F.coalesce(F.try_element_at(known, day), parts)
+    return df.withColumn(DAY_PART, F.pmod(F.xxhash64("account_id"), parts).cast("int")).repartition(DAY, DAY_PART)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -120,13 +139,14 @@ def parquet_overwrite(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def partitioned_write(df: DataFrame, path: str, by: str | list[str] = DAY) -> DayCounts:
+def partitioned_write(df: DataFrame, path: str, by: str | list[str] = DAY, dealt: bool = False) -> DayCounts:
     """Replace the whole dataset, with one folder per value of ``by`` (a column or columns).
 
-    Returns the rows written for each day, counted by the write itself.
+    Rows that are ``dealt`` out by day already are written where they are. Returns the rows written for each day,
+    counted by the write itself.
     """
     cols = [by] if isinstance(by, str) else list(by)
-    counted, seen = count_days(df.hint("rebalance", *cols))
+    counted, seen = count_days(df if dealt else df.hint("rebalance", *cols))
     (
         counted.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
@@ -155,6 +175,7 @@ def overwrite_partitions(
     parts: Iterable[tuple],
     columns: list[str],
     by: list[str],
+    dealt: bool = False,
 ) -> DayCounts:
     """Replace only the given partition folders of a dataset with the rows of ``df``; returns the rows written for each day.
 
@@ -163,11 +184,12 @@ def overwrite_partitions(
     stays untouched. Stored partitions among the listed ones with no row in ``df`` are emptied by a
     static partition overwrite with no rows, which makes Spark drop the
     folder; an emptied partition would otherwise keep stale rows. ``df`` must
-    not be a lazy plan over ``path`` itself: stage it first.
+    not be a lazy plan over ``path`` itself: stage it first. Rows that are ``dealt`` out by ``by`` already are written
+    where they are.
     """
     spark = df.sparkSession
     parts = [tuple(p) for p in parts]
-    rows = df.select(*columns).hint("rebalance", *by)
+    rows = df.select(*columns) if dealt else df.select(*columns).hint("rebalance", *by)
     counted, seen = count_days(rows) if DAY in columns else (rows, None)
     (
         counted.write.mode("overwrite")
@@ -207,9 +229,10 @@ def overwrite_days(
     days: Iterable[dt.date | None],
     columns: list[str],
     by: str = DAY,
+    dealt: bool = False,
 ) -> DayCounts:
     """Replace only the given day folders of a day-partitioned layer (see ``overwrite_partitions``)."""
-    return overwrite_partitions(df, path, [(d,) for d in days], columns, [by])
+    return overwrite_partitions(df, path, [(d,) for d in days], columns, [by], dealt)
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from spendlake import schemas
 from spendlake.operators import aggregate, quality, versions
 from spendlake.plans import layers
+from spendlake.sources import files
 from tests.oracle import assert_matches_sql
 
 D = dt.date
@@ -109,3 +110,20 @@ def test_daily_run_writes_day_folders(spark, sf001, out_dir):
               pub.agg(F.sum("total_cost_usd")).first()[0]]
     assert totals[0] == totals[1] == totals[2]
     assert_matches_sql(pub.drop("data_complete", "published_at"), sf001, layers.ACCOUNT_DAY_COST_SQL)
+
+
+def test_days_are_summed_and_written_in_one_shuffle(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_TASK", 50)
+    day, other = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    rows = [(f"e{i}", d, None if i % 9 == 0 else f"acc{i % 9}", "EC2", decimal.Decimal(i), day)
+            for d, n in ((day, 180), (None, 90), (other, 20)) for i in range(n)]
+    events = spark.createDataFrame(rows, schemas.BILLING_EVENTS)
+    dealt = files.deal_by_day(events)
+    assert {r.usage_date: r.parts > 1 for r in dealt.groupBy("usage_date").agg(F.countDistinct(files.DAY_PART).alias("parts")).collect()} == {
+        day: True, None: True, other: False}
+    fact = aggregate.service_day_cost(dealt, files.DAY_PART)
+    assert fact._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    counts = layers.write_fact(events, out_dir)
+    assert counts == {day: 9, None: 9, other: 9}
+    want = aggregate.service_day_cost(events).select(*schemas.SERVICE_DAY_FACT.fieldNames())
+    assert sorted(map(repr, layers.read_fact(spark, out_dir).collect())) == sorted(map(repr, want.collect()))
