@@ -179,28 +179,31 @@ def candidate_pairs(items: DataFrame, similarity: float, steps: Steps) -> tuple[
     A pair needs one only if both its items do.
 
     Nodes are counted before any is gathered, so no task holds a large one, and tokens only travel
-    with documents that share a node.
+    with documents that share a node. An item is joined with its tokens once a level, however many nodes it is in.
     """
     least, levels = similarity - SCREEN_MARGIN, depths(similarity)
     chance = {depth: math.log(1 - similarity**depth) for depth in levels}
     known = items.select("item", "tokens", "root")
+    firsts = known.select(F.col("item").alias("first"), F.col("tokens").alias("theirs"), F.col("root").alias("other"))
     places, found, deeper = known.withColumn("tree", F.explode(F.array(*map(F.lit, range(TREES))))), [], []
     for depth, following in zip(levels, [*levels[1:], None]):
         level = places.select("item", "root", "tree", _node(F.col("tree"), depth).alias("node"))
         sizes = level.groupBy("node").agg(F.count("*").alias("size"), F.min("item").alias("first"), F.min("root").alias("low"), F.max("root").alias("high"))
-        held = steps.keep(level.join(steps.keep(sizes.where("low != high").drop("low", "high")), "node"))
-        small = held.where(F.col("size") <= SMALL_NODE).drop("root").join(known, "item")
-        small = small.groupBy("node").agg(F.collect_list(F.struct("item", "tokens", "root")).alias("members"))
+        shared = level.drop("root").join(steps.keep(sizes.where("low != high").drop("low", "high")), "node")
+        shared = shared.groupBy("item").agg(F.collect_list(F.struct("node", "tree", "size", "first")).alias("nodes"))
+        held = steps.keep(shared.join(known, "item"))
+        placed = held.select("item", "tokens", "root", F.inline("nodes"))
+        small = placed.where(F.col("size") <= SMALL_NODE).groupBy("node").agg(F.collect_list(F.struct("item", "tokens", "root")).alias("members"))
         found.append(_pairs_within(small.select("members"), least))
-        large = held.where(F.col("size") > SMALL_NODE)
+        large = placed.where(F.col("size") > SMALL_NODE)
         if large.isEmpty():
             break
-        firsts = known.select(F.col("item").alias("first"), F.col("tokens").alias("theirs"), F.col("root").alias("other"))
-        tied = large.where("item != first").select("item", "first").distinct().join(known, "item").join(firsts, "first")
+        leading = F.array_distinct(F.expr(f"transform(filter(nodes, n -> n.size > {SMALL_NODE} AND n.first != item), n -> n.first)"))
+        tied = held.select("item", "tokens", "root", F.explode(leading).alias("first")).join(firsts, "first")
         found.append(_screened(tied.where("root != other"), least))
         if following:
             deeper.append(large.select("item", F.lit(chance[following] - chance[depth]).alias("more")))
-            places = large.select("item", "tree").join(known, "item")
+            places = large.select("item", "tokens", "root", "tree")
     missed = items.select("item", (F.col("missed") + TREES * chance[levels[0]]).alias("more"))
     missed = reduce(DataFrame.unionByName, deeper, missed).groupBy("item").agg(F.sum("more").alias("missed"))
     pairs = reduce(DataFrame.unionByName, found).groupBy("a", "b").agg(F.max("alike").alias("alike"))
@@ -235,23 +238,23 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def links_within(crowded: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar sets of each large node (node, item, size).
+    """Links (a, b) between different ``groups`` (item, root) that connect all similar sets of each large node (node, item, size).
 
-    Nodes whose items are all in one of the ``groups`` (item, root) already are left out. The others are
+    Nodes whose items are all in one group already are left out. The others are
     dealt into blocks, and each pair of blocks is compared whole, so no task holds a node.
     """
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
-        items = block["item"].to_numpy()
+        items, roots = block["item"].to_numpy(), block["root"].to_numpy()
         links = _spanning_links(_similar([np.frombuffer(s, dtype="<u8") for s in block["shingles"]], percent)) if block["root"].nunique() > 1 else []
-        return pd.DataFrame([(items[i], items[j]) for i, j in links], columns=["a", "b"]).astype("int64")
+        return pd.DataFrame([(items[i], items[j]) for i, j in links if roots[i] != roots[j]], columns=["a", "b"]).astype("int64")
 
     rooted = crowded.join(groups, "item", "left").withColumn("root", F.coalesce("root", "item"))
     apart = rooted.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     blocks = rooted.join(apart.select("node"), "node").withColumn("parts", F.ceil(F.col("size") / BLOCK))
     blocks = blocks.withColumn("own", F.pmod(F.xxhash64("item"), "parts")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    blocks = blocks.select("node", "item", "root", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"))
-    return blocks.join(sets, "item").groupBy("node", "left", "right").applyInPandas(compare, "a long, b long")
+    blocks = blocks.groupBy("item", "root").agg(F.collect_list(F.struct("node", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"))).alias("blocks"))
+    return blocks.join(sets, "item").select("item", "root", "shingles", F.inline("blocks")).groupBy("node", "left", "right").applyInPandas(compare, "a long, b long")
 
 
 def _similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -318,6 +321,20 @@ def components(edges: DataFrame, steps: Steps) -> DataFrame:
     return roots if roots is not None else edges.select(F.col("a").alias("item"), F.col("b").alias("root"))
 
 
+def merge_groups(groups: DataFrame, links: DataFrame, steps: Steps) -> DataFrame:
+    """``groups`` (item, root) with those joined that ``links`` (a, b) connect; items in none are alone so far.
+
+    Only the groups are connected anew, not their items.
+    """
+    a = groups.select(F.col("item").alias("a"), F.col("root").alias("x"))
+    b = groups.select(F.col("item").alias("b"), F.col("root").alias("y"))
+    between = links.join(a, "a", "left").join(b, "b", "left").select(F.coalesce("x", "a").alias("a"), F.coalesce("y", "b").alias("b"))
+    merged = components(between, steps)
+    onward = merged.select(F.col("item").alias("root"), F.col("root").alias("next"))
+    moved = groups.join(onward, "root", "left").select("item", F.coalesce("next", "root").alias("root"))
+    return steps.keep(moved.unionByName(merged.join(groups, "item", "left_anti")))
+
+
 def _grouped(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """The described rows, and (item, root, least, row) of their distinct sets.
 
@@ -338,8 +355,7 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, Data
     sets = steps.keep(_sets(docs, wanted, words))
     # most links follow from each item's best match; other pairs matter only between groups
     best = pairs.groupBy("b").agg(F.max_by("a", F.struct("alike", "a")).alias("a"))
-    links = steps.keep(confirm(best, sets, percent))
-    groups = components(links, steps)
+    groups = components(confirm(best, sets, percent), steps)
     a = groups.select(F.col("item").alias("a"), F.col("root").alias("x"))
     b = groups.select(F.col("item").alias("b"), F.col("root").alias("y"))
     apart = pairs.join(a, "a", "left").join(b, "b", "left").where("coalesce(x, a) != coalesce(y, b)")
@@ -347,8 +363,7 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, Data
     for turn in count(1):
         more = steps.keep(confirm(apart, sets, percent).unionByName(links_within(crowded, groups, sets, percent)))
         if not more.isEmpty():
-            links = links.unionByName(more)
-            groups = components(links, steps)
+            groups = merge_groups(groups, more, steps)
         if unsure.isEmpty():
             break
         again = unsure.join(groups, "item", "left").withColumn("root", F.coalesce("root", "item")).join(sets, "item")

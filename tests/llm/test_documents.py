@@ -6,12 +6,14 @@ import re
 from collections import defaultdict
 from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from spendlake.llm import (
     fingerprints, languages, licences, mixing, near_duplicates, pieces, quality, repeats, toxicity, urls,
 )
+from spendlake.llm.tables import Steps
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, removed int, copy int, size int, score double"
 SENTENCE = "the quick brown fox jumps over the lazy dog while seven wizards watch from a distant hill"
@@ -73,8 +75,6 @@ def test_long_texts_are_looked_at_in_parts(spark, monkeypatch):
 
 
 def test_long_runs_of_suffixes_are_joined_whole():
-    import numpy as np
-
     suffixes = np.zeros(140_003, dtype=repeats._ENTRY)
     suffixes["key"], suffixes["place"] = 5, np.arange(140_003) + 10
     suffixes["place"][-3:] += 7
@@ -148,8 +148,6 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
 
 
 def test_components_of_long_chains(spark):
-    from spendlake.llm.tables import Steps
-
     chain = [(i, i + 1) for i in range(0, 70)] + [(200 + (7 * i) % 31, 200 + (7 * (i + 1)) % 31) for i in range(30)]
     found = near_duplicates.components(spark.createDataFrame(chain, "a long, b long"), Steps(spark, "chains"))
     roots = {r["item"]: r["root"] for r in found.collect()}
@@ -157,6 +155,20 @@ def test_components_of_long_chains(spark):
     assert all(root == (0 if item < 100 else 200) for item, root in roots.items())
 
 
+def test_large_nodes_give_links_between_groups_only(spark):
+    steps = Steps(spark, "groups")
+    shared = np.arange(100, dtype="<u8")
+    rows = [(i, np.append(shared, i + 1000).astype("<u8").tobytes()) for i in range(30)] + [(30, (shared + 5000).tobytes())]
+    sets = spark.createDataFrame(rows, "item long, shingles binary")
+    crowded = sets.select(F.lit(1).alias("node"), "item", F.lit(31).alias("size"))
+    roots = {i: 0 if i < 20 else 20 for i in range(29)}
+    groups = spark.createDataFrame(list(roots.items()), "item long, root long")
+    links = near_duplicates.links_within(crowded, groups, sets, 85)
+    assert all(roots.get(a, a) != roots.get(b, b) for a, b in links.collect())
+    merged = near_duplicates.merge_groups(groups, links, steps)
+    assert sorted(map(tuple, merged.collect())) == [(i, 0) for i in range(30)]
+
+
 def test_poisson_counts_follow_their_distribution(spark):
     import math
 
@@ -194,8 +206,6 @@ def test_quality_counts_and_labels(odd, empty):
     base, lines, sizes = quality.describe("# a b\n\n# a b\nc\x85d | é\n")
     assert base == {"n_words": 9, "word_chars": 11, "n_symbols": 3, "n_dup_lines": 1, "n_repeat_words": 0} and len(lines) == len(sizes) == 3
     assert quality.describe("a b c d e f g h i a b c d e f g h")[0]["n_repeat_words"] == 16
-    import numpy as np
-
     scores, moves = np.array([1.0, -2.0, 0.5, 3.0, -1.0]), np.array([[0.7, -0.4], [-0.9, 0.8]])
     value = lambda labels: sum(s for s, l in zip(scores, labels) if l) + sum(moves[a, b] for a, b in zip(labels, labels[1:]))
     assert tuple(quality.best_labels(scores, moves)) == max(product((0, 1), repeat=5), key=value)
@@ -206,8 +216,6 @@ def test_quality_counts_and_labels(odd, empty):
 
 
 def test_menus_and_articles_get_different_labels(spark):
-    import numpy as np
-
     # pages made up for the test: a menu that all share, over an article of their own
     menu = "Home | News | About\nLogin | Help | Search\nTerms | Privacy | Jobs\n"
     article = [f"On day {i} the council of town number {i} met to talk about the bridge over the river, and voted for it." for i in range(400)]
