@@ -43,6 +43,8 @@ BUCKET_BYTES = 16_000_000
 MANY_RIVALS = 64
 #: Suffixes in one span, as its size has 16 bits.
 LONGEST_SPAN = 65535
+#: Mean below which the bytes of a column count as small; random ones have twice that.
+SMALL_BYTES = 64
 #: Parts in which the texts of one id are numbered.
 SPREAD = 256
 
@@ -170,28 +172,46 @@ def _packed(entries: np.ndarray, buckets: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["bucket", "entries"])
 
 
+def _key_starts(keys: np.ndarray) -> np.ndarray:
+    """For each of the sorted entries, where those of its document start."""
+    starts = _group_starts(keys)
+    return _spread(starts, starts, len(keys))
+
+
 def _compressed(entries: np.ndarray) -> bytes:
-    """Entries as their number and compressed columns.
+    """Entries in order of keys and places, as their number and two compressed parts.
 
-    Keys become distances, and the first bytes of a column's values stand together, then the
-    second ones and so on, so that only the hashes take their full room.
+    Keys become distances, and so do the places in a document. The first bytes of a column's values stand together, then the
+    second ones and so on. Those that are mostly small are compressed apart from the others, which hardly shrink
+    and would hide how often small ones occur.
     """
     columns = {name: np.ascontiguousarray(entries[name]) for name in _ENTRY.names}
     columns["key"] = np.diff(columns["key"], prepend=np.int64(0))
-    planes = [column.view(np.uint8).reshape(len(entries), -1).T.tobytes() for column in columns.values()]
-    return len(entries).to_bytes(8, "little") + pa.compress(b"".join(planes), codec="zstd", asbytes=True)
+    columns["place"] = np.diff(columns["place"], prepend=np.int64(0))
+    starts = _group_starts(entries["key"])
+    columns["place"][starts] = entries["place"][starts]
+    planes = np.concatenate([column.view(np.uint8).reshape(len(entries), -1).T for column in columns.values()])
+    small = planes.mean(axis=1) < SMALL_BYTES
+    parts = [pa.compress(planes[rows].tobytes(), codec="zstd", asbytes=True) for rows in (small, ~small)]
+    return b"".join([len(entries).to_bytes(8, "little"), np.packbits(small).tobytes(), len(parts[0]).to_bytes(8, "little"), *parts])
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    size, at = int.from_bytes(data[:8], "little"), 0
-    entries = np.empty(size, dtype=_ENTRY)
-    planes = np.frombuffer(pa.decompress(data[8:], decompressed_size=size * _ENTRY.itemsize, codec="zstd", asbytes=True), dtype=np.uint8)
+    size, at = int.from_bytes(data[:8], "little"), 8 + -(-_ENTRY.itemsize // 8)
+    small = np.unpackbits(np.frombuffer(data[8:at], dtype=np.uint8), count=_ENTRY.itemsize).astype(bool)
+    middle = at + 8 + int.from_bytes(data[at : at + 8], "little")
+    planes = np.empty((_ENTRY.itemsize, size), dtype=np.uint8)
+    for rows, part in ((small, data[at + 8 : middle]), (~small, data[middle:])):
+        length = int(rows.sum()) * size
+        planes[rows] = np.frombuffer(pa.decompress(part, decompressed_size=length, codec="zstd", asbytes=True), dtype=np.uint8).reshape(-1, size)
+    entries, at = np.empty(size, dtype=_ENTRY), 0
     for name in _ENTRY.names:
         width = _ENTRY[name].itemsize
-        column = np.ascontiguousarray(planes[at : at + size * width].reshape(width, size).T)
-        entries[name] = column.view(_ENTRY[name]).ravel()
-        at += size * width
+        entries[name] = np.ascontiguousarray(planes[at : at + width].T).view(_ENTRY[name]).ravel()
+        at += width
     entries["key"] = np.cumsum(entries["key"])
+    places, first = np.cumsum(entries["place"]), _key_starts(entries["key"])
+    entries["place"] = places - places[first] + entries["place"][first]
     return entries
 
 
@@ -226,7 +246,9 @@ def _sent(entries: np.ndarray, n_buckets: int) -> pd.DataFrame:
     through["window"], through["text"] = 0, 0
     rest = np.concatenate([entries[~many], marks])
     passing = n_buckets + np.arange(len(through)) * n_buckets // max(1, len(through))
-    return _packed(np.concatenate([rest, through]), np.concatenate([rest["window"] % n_buckets, passing]))
+    buckets = np.concatenate([rest["window"] % n_buckets, passing])
+    rest["window"] //= n_buckets   # the bucket tells the remainder
+    return _packed(np.concatenate([rest, through]), buckets)
 
 
 _SPANS = "key long, place long, size int, open boolean"
@@ -266,12 +288,13 @@ def _others(docs: DataFrame) -> list[str]:
     return [name for name in docs.columns if name not in ("doc_id", "text")]
 
 
-def _by_text(spans: DataFrame, numbers: DataFrame) -> DataFrame:
+def _by_text(spans: DataFrame, numbers: DataFrame, length: int) -> DataFrame:
     """(key, code, spans): the spans of each text in one array of numbers: offset, size and whether it is open."""
-    packed = (F.col("place").bitwiseAND(_OFFSET) * 65536 + F.col("size")) * 2 + F.col("open").cast("long")
+    packed = F.shiftleft(F.col("place").bitwiseAND(_OFFSET), 32) + F.col("size") * 2 + F.col("open").cast("long")
     spans = spans.select("key", F.shiftright("place", 31).alias("nth"), packed.alias("span"))
     # equal rows have the same spans, which count once
-    return spans.groupBy("key", "nth").agg(F.collect_set("span").alias("spans")).join(numbers, ["key", "nth"]).select("key", "code", "spans")
+    spans = spans.groupBy("key", "nth").agg(F.collect_set("span").alias("spans")).withColumn("spans", merged_spans("spans", F.lit(length)))
+    return spans.join(numbers, ["key", "nth"]).select("key", "code", "spans")
 
 
 def _spans_of(packed) -> np.ndarray:
@@ -279,7 +302,7 @@ def _spans_of(packed) -> np.ndarray:
     if packed is None or not len(packed):
         return np.zeros((0, 3), dtype=np.int64)
     packed = np.asarray(packed, dtype=np.int64)
-    return np.column_stack([packed >> 17, (packed >> 1) & 0xFFFF, packed & 1])
+    return np.column_stack([packed >> 32, (packed >> 1) & _OFFSET, packed & 1])
 
 
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
@@ -380,7 +403,9 @@ def repeated_suffixes(rows: DataFrame, runs: DataFrame, length: int, n_buckets:
         settled, rest = entries[repeats], entries[~repeats]
         settled["window"], settled["text"] = 0, 0
         passing = n_buckets + np.arange(len(settled)) * n_buckets // max(1, len(settled))
-        return _packed(np.concatenate([rest, settled]), np.concatenate([(rest["text"] % np.uint64(n_buckets)).astype(np.int64), passing]))
+        buckets = np.concatenate([(rest["text"] % np.uint64(n_buckets)).astype(np.int64), passing])
+        rest["text"] //= np.uint64(n_buckets)   # the bucket tells the remainder
+        return _packed(np.concatenate([rest, settled]), buckets)
 
     def judge(entries: np.ndarray) -> pd.DataFrame:
         through = (entries["window"] == 0) & (entries["text"] == 0)
@@ -388,8 +413,9 @@ def repeated_suffixes(rows: DataFrame, runs: DataFrame, length: int, n_buckets:
         found = np.concatenate([passed, entries[repeats]])
         return _joined(found)
 
-    held = runs.where(F.exists("spans", lambda s: s % 2 == 1))
-    both = rows.join(held, ["key", "code"])
+    # a condition on both sides is checked behind the join, so the spans are sent once for this join and the last one
+    is_open = F.when(F.octet_length("text") >= length, F.exists("spans", lambda s: s % 2 == 1))
+    both = rows.join(runs, ["key", "code"]).where(is_open)
     return _sorted_buckets(both.mapInPandas(suffixes, "bucket long, entries binary"), judge)
 
 
@@ -419,6 +445,19 @@ def covered(spans, more, length: int) -> np.ndarray:
     return np.column_stack([found[fresh, 0], ends[last]]).ravel()
 
 
+def merged(spans, length: int) -> np.ndarray:
+    """Packed spans with as few settled ones as cover the same bytes; open ones stay as they are."""
+    spans = np.asarray(spans, dtype=np.int64)
+    start, end = covered(spans, None, length).reshape(-1, 2).T
+    return np.concatenate([spans[spans & 1 == 1], (start << 32) + (end - start - length + 1) * 2])
+
+
+@F.pandas_udf(ArrayType(LongType()))
+def merged_spans(spans: pd.Series, length: pd.Series) -> pd.Series:
+    """Column of what :func:`merged` leaves."""
+    return pd.Series([merged(*row) for row in zip(spans, length)], dtype=object)
+
+
 @F.pandas_udf(ArrayType(LongType()))
 def covered_ranges(spans: pd.Series, more: pd.Series, length: pd.Series) -> pd.Series:
     """Column of the ranges that :func:`covered` finds."""
@@ -432,8 +471,8 @@ def _with_spans(docs: DataFrame, length: int) -> tuple[DataFrame, dict[str, Colu
     rows, numbers = _numbered(docs)
     n_bytes = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     n_buckets = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // BUCKET_BYTES)
-    runs = _by_text(repeated_spans(rows, length, n_buckets), numbers)
-    single = _by_text(repeated_suffixes(rows, runs, length, n_buckets), numbers).withColumnRenamed("spans", "more")
+    runs = _by_text(repeated_spans(rows, length, n_buckets), numbers, length)
+    single = _by_text(repeated_suffixes(rows, runs, length, n_buckets), numbers, length).withColumnRenamed("spans", "more")
     found = rows.join(runs, ["key", "code"], "left").join(single, ["key", "code"], "left")
     names = {name: F.col(f"other_{i}").alias(name) for i, name in enumerate(_others(docs))}
     return found, names | {"doc_id": F.nullif("key", F.lit(_LAST)).alias("doc_id"), "text": F.col("text")}

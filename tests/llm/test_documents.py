@@ -83,6 +83,25 @@ def test_long_runs_of_suffixes_are_joined_whole():
     assert covered.tolist() == suffixes["place"].tolist()
 
 
+def test_sorted_entries_are_sent_in_few_bytes():
+    draw = np.random.RandomState(3)
+    entries = np.zeros(6000, dtype=repeats._ENTRY)
+    entries["key"] = np.repeat(np.sort(draw.randint(0, 1 << 20, 2000)), 3)
+    entries["place"] = np.repeat(draw.randint(0, 256, 2000) << 31, 3) + np.sort(draw.randint(0, 4000, (2000, 3))).ravel()
+    entries["text"], entries["window"] = draw.randint(0, 1 << 62, 6000) * 4, draw.randint(0, 1 << 32, 6000)
+    entries["size"], entries["back"] = draw.randint(1, 44, (2, 6000))
+    entries = entries[np.lexsort((entries["place"], entries["key"]))]
+    data = repeats._compressed(entries)
+    assert len(data) < 17.2 * len(entries)   # 12 of them are hashes
+    assert (repeats._unpacked(data) == entries).all()
+
+
+def test_settled_spans_are_merged_but_open_ones_stay():
+    spans = np.array([[0, 10, 0], [12, 5, 0], [90, 1, 0], [40, 3, 1], [9, 2, 0]])
+    left = repeats.merged((spans[:, 0] << 32) + spans[:, 1] * 2 + spans[:, 2], 50)
+    assert repeats._spans_of(left).tolist() == [[40, 3, 1], [0, 17, 0], [90, 1, 0]]
+
+
 def test_repeats_in_many_rows_without_an_id(spark):
     ids = F.when(F.col("id") == 0, 1).cast("long").alias("doc_id")
     docs = spark.range(40_000).select(ids, F.concat(F.lit(SENTENCE), F.lit("|"), F.col("id").cast("string")).alias("text"))
